@@ -36,20 +36,21 @@ def _make_date(year: Column, month: Column, day: Column) -> Column:
     """A real calendar date from integer parts, else NULL (never raises)."""
     text = F.format_string("%04d-%02d-%02d", year, month, day)
     ok = (year >= 1) & month.between(1, 12) & day.between(1, 31)
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _int_group(c: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(c, pattern, idx).try_cast("int")
 
 
-def parse_date(raw: Column | str) -> tuple[Column, Column]:
+def parse_date(raw: Column | str, normalized: Column | None = None) -> tuple[Column, Column]:
     """Return (date, reason) for date text in any accepted layout.
 
-    Two-digit years 69-99 are 1969-1999 and 00-68 are 2000-2068.
+    Two-digit years 69-99 are 1969-1999 and 00-68 are 2000-2068. Pass the
+    already normalised text as ``normalized`` to avoid normalising twice.
     """
     raw = col_of(raw)
-    s = norm_text(raw)
+    s = norm_text(raw) if normalized is None else normalized
     def g(pattern, idx):
         return _int_group(s, pattern, idx)
 
@@ -83,14 +84,14 @@ def in_calendar(d: Column, start: _dt.date, end: _dt.date) -> Column:
     return d.between(F.lit(start), F.lit(end))
 
 
-def parse_timestamp(raw: Column | str) -> tuple[Column, Column]:
+def parse_timestamp(raw: Column | str, normalized: Column | None = None) -> tuple[Column, Column]:
     """Return (timestamp_ntz, reason) for time text in an accepted form.
 
     A trailing 'Z' after a 'T' form is a literal; a date alone is midnight.
     Fractions, offsets and other forms are rejected.
     """
     raw = col_of(raw)
-    s = F.regexp_replace(norm_text(raw), ISO_T_TIME, "$1 $2")
+    s = F.regexp_replace(norm_text(raw) if normalized is None else normalized, ISO_T_TIME, "$1 $2")
     def g(idx):
         return _int_group(s, SPACED_TIME, idx)
 
@@ -113,4 +114,4 @@ def parse_timestamp(raw: Column | str) -> tuple[Column, Column]:
 def file_date(source_file: Column | str) -> Column:
     """Midnight of the yyyyMMdd delivery date embedded in a file name."""
     digits = F.regexp_extract(col_of(source_file), r"(\d{8})", 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd")).cast("timestamp_ntz")
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd").cast("timestamp_ntz")

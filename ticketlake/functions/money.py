@@ -14,7 +14,7 @@ DECIMAL_SYNTAX = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 MONEY_LIMIT = 10_000_000_000
 
 
-def parse_money(raw: Column | str) -> tuple[Column, Column]:
+def parse_money(raw: Column | str, normalized: Column | None = None) -> tuple[Column, Column]:
     """Return (amount decimal(12,2), reason) for raw money text.
 
     The text is normalised and every '$' and ',' removed. Blank gives
@@ -24,7 +24,7 @@ def parse_money(raw: Column | str) -> tuple[Column, Column]:
     that does not fit decimal(12,2) is invalid.
     """
     raw = col_of(raw)
-    cleaned = F.translate(norm_text(raw), "$,", "")
+    cleaned = F.translate(norm_text(raw) if normalized is None else normalized, "$,", "")
     syntax_ok = cleaned.rlike(DECIMAL_SYNTAX)
     parsed = F.when(syntax_ok, cleaned.try_cast("decimal(38,18)"))
     rounded = F.bround(parsed, 2)

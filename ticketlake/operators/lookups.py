@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.sources.tables import bounded_broadcast
+from ticketlake.sources.tables import bounded_broadcast, is_small, keep_small
 
 
 def rules_for(fix_rules: DataFrame, dataset: str, field: str) -> DataFrame:
     """Active rules of one dataset and field (a NULL new_value makes a rule inert)."""
-    return fix_rules.where(
+    return keep_small(fix_rules, lambda d: d.where(
         (F.col("dataset") == dataset) & (F.col("field") == field) & F.col("new_value").isNotNull()
-    ).select("match_key", "old_value", "new_value", "reason")
+    ).select("match_key", "old_value", "new_value", "reason"))
 
 
 def _one_per(rules: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -35,7 +35,7 @@ def _one_per(rules: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 def fix_by_value(df: DataFrame, rules: DataFrame, value: Column, out: str) -> DataFrame:
     """Adds ``{out}_new`` / ``{out}_reason`` from the rule whose old_value equals ``value``."""
     table = _one_per(rules.where(F.col("old_value").isNotNull()), ["old_value"], out)
-    table = bounded_broadcast(table)
+    table = bounded_broadcast(table, is_small(rules))
     return df.join(table, value == F.col(f"{out}_old_value"), "left").drop(f"{out}_old_value")
 
 
@@ -57,7 +57,7 @@ def fix_by_key_and_value(df: DataFrame, rules: DataFrame, key: Column, value: Co
         prefix = f"_{out}_{tag}"
         subset = rules.where(cond)
         if keys:
-            table = bounded_broadcast(_one_per(subset, keys, prefix))
+            table = bounded_broadcast(_one_per(subset, keys, prefix), is_small(rules))
             on = None
             for k in keys:
                 probe = key if k == "match_key" else value
@@ -66,9 +66,7 @@ def fix_by_key_and_value(df: DataFrame, rules: DataFrame, key: Column, value: Co
             df = df.join(table, on, "left").drop(*[f"{prefix}_{k}" for k in keys])
         else:
             # A catch-all rule: one row at most, joined on a constant.
-            table = bounded_broadcast(
-                _one_per(subset.withColumn("_all", F.lit(1)), ["_all"], prefix)
-            )
+            table = bounded_broadcast(_one_per(subset.withColumn("_all", F.lit(1)), ["_all"], prefix), is_small(rules))
             df = df.withColumn(f"{prefix}__all", F.lit(1)).join(table, f"{prefix}__all", "left").drop(f"{prefix}__all")
         news.append(F.col(f"{prefix}_new"))
         reasons.append(F.col(f"{prefix}_reason"))
@@ -83,5 +81,5 @@ def fix_by_key_and_value(df: DataFrame, rules: DataFrame, key: Column, value: Co
 def lookup(df: DataFrame, table: DataFrame, probe: Column, key: str, columns: dict[str, str]) -> DataFrame:
     """Broadcast left join of a small keyed table; ``columns`` maps table column -> output name."""
     small = table.select(F.col(key).alias("_lk"), *[F.col(c).alias(o) for c, o in columns.items()])
-    small = bounded_broadcast(small.dropDuplicates(["_lk"]))
+    small = bounded_broadcast(small.dropDuplicates(["_lk"]), is_small(table))
     return df.join(small, probe == F.col("_lk"), "left").drop("_lk")

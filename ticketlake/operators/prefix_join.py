@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.sources.tables import bounded_broadcast
+from ticketlake.sources.tables import bounded_broadcast, is_small
 
 
 def longest_prefix(df: DataFrame, key: Column, prefixes: DataFrame, prefix_col: str, out: str,
@@ -16,7 +16,7 @@ def longest_prefix(df: DataFrame, key: Column, prefixes: DataFrame, prefix_col:
     length on ``substring(key, 1, length)`` and a coalesce, longest first.
     """
     keys = prefixes.select(F.col(prefix_col).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    keys = bounded_broadcast(keys)
+    keys = bounded_broadcast(keys, is_small(prefixes))
     picks = []
     for n in sorted(lengths, reverse=True):
         name = f"_{out}_{n}"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import norm_text
+from ticketlake.sources.tables import bounded_broadcast, is_small
 
 # One CSV field: a quoted run (possibly unterminated, possibly followed by
 # stray text) or any text without a comma.
@@ -49,7 +50,7 @@ def ragged_scan(lines: DataFrame, comma_in_name_keys: DataFrame, columns: tuple[
     data = lines.where(F.col("line_no") > 1).withColumn("_fields", split_csv_line(F.col("line")))
     data = data.withColumn("_first", norm_text(F.get(F.col("_fields"), 0)))
     flagged = comma_in_name_keys.select(F.col("key").alias("_first"), F.lit(True).alias("_comma_in_name"))
-    data = data.join(F.broadcast(flagged), "_first", "left")
+    data = data.join(bounded_broadcast(flagged, is_small(comma_in_name_keys)), "_first", "left")
     rejoin = (F.size("_fields") == n + 1) & F.coalesce(F.col("_comma_in_name"), F.lit(False))
     fields = F.when(
         rejoin,

@@ -59,16 +59,16 @@ class FeedTables:
         return df.dropDuplicates(list(keys)) if keys else df
 
     def rules(self, name: str) -> DataFrame:
-        """A small rule table, exact repeats removed."""
-        return self.raw(name).dropDuplicates()
+        """A rule table, exact repeats removed, marked small once its size is proven."""
+        return prove_small(self.raw(name).dropDuplicates())
 
     @cached_property
     def airport_defaults(self) -> DataFrame:
-        return self.rules("airport_defaults").dropDuplicates(["airport_key"])
+        return keep_small(self.rules("airport_defaults"), lambda d: d.dropDuplicates(["airport_key"]))
 
     @cached_property
     def airport_seeds(self) -> DataFrame:
-        return self.rules("airport_seeds").dropDuplicates(["airport_key"])
+        return keep_small(self.rules("airport_seeds"), lambda d: d.dropDuplicates(["airport_key"]))
 
     @cached_property
     def country_aliases(self) -> DataFrame:
@@ -79,10 +79,31 @@ class FeedTables:
         return self.rules("fix_rules")
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be within ``limit``.
+_SMALL = "_ticketlake_small"
 
-    Beyond the limit the plain DataFrame is returned and Spark picks a
-    shuffle join (adaptive execution may still broadcast at run time).
+
+def prove_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Count ``df`` once and mark it small when it has at most ``limit`` rows."""
+    setattr(df, _SMALL, df.count() <= limit)
+    return df
+
+
+def is_small(df: DataFrame) -> bool:
+    return bool(getattr(df, _SMALL, False))
+
+
+def keep_small(source: DataFrame, derive) -> DataFrame:
+    """A frame derived from ``source`` by filtering or aggregating keeps its size proof."""
+    out = derive(source)
+    setattr(out, _SMALL, is_small(source))
+    return out
+
+
+def bounded_broadcast(df: DataFrame, small: bool | None = None) -> DataFrame:
+    """Broadcast ``df`` only when its size is proven small.
+
+    Otherwise the plain DataFrame is returned: Spark plans a shuffle join and
+    adaptive execution still broadcasts it at run time if its measured size
+    falls under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if (is_small(df) if small is None else small) else df
