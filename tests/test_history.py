@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ticketlake.operators.history import append_first, scd2_apply, upsert_latest
+from ticketlake.operators.history import append_first, loaded_per_batch, scd2_apply, upsert_latest
 from ticketlake.schemas import TABLES
 
 DIM = "dim_airline"
@@ -24,8 +24,9 @@ def changes(spark, rows):
 
 
 def test_scd2_values_a_a_b_a(spark):
-    dim, loaded = scd2_apply(empty_dim(spark), changes(spark, [(1, "A"), (2, "A"), (3, "B"), (4, "A")]),
-                             "airline_key", ["airline_name", "alliance"], "airline_sk")
+    dim = scd2_apply(empty_dim(spark), changes(spark, [(1, "A"), (2, "A"), (3, "B"), (4, "A")]),
+                     "airline_key", ["airline_name", "alliance"], "airline_sk")
+    loaded = dim.groupBy("batch_id").agg(F.count("*").alias("rows_loaded"))
     versions = sorted(dim.collect(), key=lambda r: r["effective_from"])
     assert [v["airline_name"] for v in versions] == ["A", "B", "A"]
     assert [v["is_current"] for v in versions] == [False, False, True]
@@ -33,24 +34,28 @@ def test_scd2_values_a_a_b_a(spark):
     assert versions[1]["effective_to"] == versions[2]["effective_from"]
     assert sorted((r["batch_id"], r["rows_loaded"]) for r in loaded.collect()) == [(1, 1), (3, 1), (4, 1)]
     # Re-applying the same batches changes nothing.
-    again, loaded2 = scd2_apply(dim, changes(spark, [(1, "A"), (2, "A"), (3, "B"), (4, "A")]),
-                                "airline_key", ["airline_name", "alliance"], "airline_sk")
-    assert again.count() == 3 and loaded2.count() == 0
+    again = scd2_apply(dim, changes(spark, [(1, "A"), (2, "A"), (3, "B"), (4, "A")]),
+                       "airline_key", ["airline_name", "alliance"], "airline_sk")
+    assert sorted(map(tuple, again.select("airline_name", "effective_from", "is_current").collect())) == sorted(
+        map(tuple, dim.select("airline_name", "effective_from", "is_current").collect()))
 
 
 def test_scd2_refuses_two_changes_at_one_time(spark):
     rows = changes(spark, [(1, "A"), (2, "B")]).withColumn("effective_from", F.lit(dt.datetime(2024, 1, 1)))
-    dim, _ = scd2_apply(empty_dim(spark), rows, "airline_key", ["airline_name", "alliance"], "airline_sk")
+    dim = scd2_apply(empty_dim(spark), rows, "airline_key", ["airline_name", "alliance"], "airline_sk")
     with pytest.raises(Exception, match="not later"):
         dim.collect()
 
 
 def test_upsert_latest_batch_wins(spark):
-    existing = spark.createDataFrame([(1, "old", 1, 1)], "id long, v string, batch_id long, source_row long")
+    existing = spark.createDataFrame([(1, "old", 1, 1, 1)],
+                                     "id long, v string, batch_id long, source_row long, first_batch_id long")
     incoming = spark.createDataFrame([(1, "new", 2, 5), (2, "a", 2, 1), (2, "b", 3, 1)],
                                      "id long, v string, batch_id long, source_row long")
-    table, loaded = upsert_latest(existing, incoming, "id")
-    assert sorted((r["id"], r["v"]) for r in table.collect()) == [(1, "new"), (2, "b")]
+    table = upsert_latest(existing, incoming, "id")
+    assert sorted((r["id"], r["v"], r["first_batch_id"]) for r in table.collect()) == [(1, "new", 1), (2, "b", 2)]
+    batches = spark.createDataFrame([(2,), (3,)], "batch_id long")
+    loaded = loaded_per_batch(table, batches)
     assert [(r["batch_id"], r["rows_loaded"]) for r in loaded.collect()] == [(2, 1)]
 
 

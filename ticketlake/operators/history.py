@@ -33,12 +33,12 @@ def surrogate_key(*cols: Column | str) -> Column:
 
 
 def scd2_apply(current: DataFrame, changes: DataFrame, key: str, attrs: Sequence[str], sk: str,
-               check_order: bool = True) -> tuple[DataFrame, DataFrame]:
+               check_order: bool = True) -> DataFrame:
     """Apply ordered batches of (key, attrs, record_hash, batch_id, effective_from) to a type 2 table.
 
     ``current`` holds all versions (``sk``, key, attrs, effective_from,
-    effective_to, is_current, record_hash, batch_id). Returns the new table
-    and a (batch_id, rows_loaded) count of versions opened per batch.
+    effective_to, is_current, record_hash, batch_id). Returns the new table;
+    each version keeps the ``batch_id`` that opened it.
     A key absent from a batch keeps its current version. A batch dated no
     later than a key's stored current version (a replayed or stale file)
     leaves that key unchanged, so re-running a load changes nothing.
@@ -89,18 +89,16 @@ def scd2_apply(current: DataFrame, changes: DataFrame, key: str, attrs: Sequence
         .alias("effective_to"),
         (F.col("is_current") & F.col("_close_at").isNull()).alias("is_current"),
     )
-    table = kept.unionByName(new_rows, allowMissingColumns=True)
-    loaded = new_rows.groupBy("batch_id").agg(F.count("*").alias("rows_loaded"))
-    return table, loaded
+    return kept.unionByName(new_rows, allowMissingColumns=True)
 
 
 def upsert_latest(existing: DataFrame, incoming: DataFrame, key: str | Sequence[str],
-                  order: Sequence[str] = ("batch_id", "source_row")) -> tuple[DataFrame, DataFrame]:
+                  order: Sequence[str] = ("batch_id", "source_row")) -> DataFrame:
     """Type 1 upsert of ordered batches: the latest row per key overwrites.
 
-    Returns the new table and (batch_id, rows_loaded): keys that are new to
-    the table, counted in the batch that first carried them. Overwrites of
-    existing keys are not counted.
+    The result keeps ``first_batch_id``, the batch that first carried the
+    key, so the rows a run loaded (keys new to the table) can be counted per
+    batch from the written table. ``existing`` must have ``first_batch_id``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in incoming.columns if c not in keys]
@@ -108,14 +106,17 @@ def upsert_latest(existing: DataFrame, incoming: DataFrame, key: str | Sequence[
         F.max_by(F.struct(*others), F.struct(*order)).alias("_row"),
         F.min("batch_id").alias("_first_batch"),
     )
-    rows = latest.select(*keys, "_row.*")
-    table = existing.join(latest.select(*keys), keys, "left_anti").unionByName(rows, allowMissingColumns=True)
-    loaded = (
-        latest.join(existing.select(*keys), keys, "left_anti")
-        .groupBy(F.col("_first_batch").alias("batch_id"))
-        .agg(F.count("*").alias("rows_loaded"))
-    )
-    return table, loaded
+    rows = latest.select(*keys, "_row.*", "_first_batch")
+    old = existing.select(*keys, F.col("first_batch_id").alias("_old_first"))
+    rows = rows.join(old, keys, "left").withColumn(
+        "first_batch_id", F.coalesce(F.col("_old_first"), F.col("_first_batch"))).drop("_old_first", "_first_batch")
+    return existing.join(latest.select(*keys), keys, "left_anti").unionByName(rows, allowMissingColumns=True)
+
+
+def loaded_per_batch(table: DataFrame, batches: DataFrame, column: str = "first_batch_id") -> DataFrame:
+    """(batch_id, rows_loaded): rows of ``table`` first carried by one of ``batches``."""
+    ids = batches.select(F.col("batch_id").alias(column))
+    return table.join(ids, column).groupBy(F.col(column).alias("batch_id")).agg(F.count("*").alias("rows_loaded"))
 
 
 def append_first(log: DataFrame, incoming: DataFrame, key: Sequence[str],

@@ -617,6 +617,10 @@ def recent_rejections(spark, source_dir, limit: int = 100):
         "dataset_name", "source_file", "source_row", "reason")
 
 
+def rejection_summary(spark, source_dir):
+    return R.rejection_summary(_read(spark, source_dir)("rejected_records"))
+
+
 def sales_by_period(spark, source_dir):
     return _read(spark, source_dir)("mart_sales_summary").orderBy("year", "month", "source_type").select(
         "year", "month", "source_type", "transaction_count", "total_sales")

@@ -214,3 +214,11 @@ def sales_report_labels(summary: DataFrame) -> DataFrame:
         dollar_label("total_sales").alias("total_label"),
         dollar_label("average_ticket_value").alias("average_label"),
     )
+
+
+def rejection_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected rows per dataset and reason kind (the reason text before any ':' detail)."""
+    kind = F.trim(F.regexp_replace("reason", ":.*$", ""))
+    return rejected.groupBy("dataset_name", kind.alias("reason_kind")).agg(
+        F.count("*").alias("rejected_rows"), F.count_distinct("source_file").alias("files")
+    ).orderBy("dataset_name", F.desc("rejected_rows"), "reason_kind")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.config import DEFAULT_THRESHOLD_MINUTES, CleaningOptions
 from ticketlake.functions import file_date
-from ticketlake.operators.history import append_first, scd2_apply, surrogate_key, upsert_latest
+from ticketlake.operators.history import append_first, loaded_per_batch, scd2_apply, surrogate_key, upsert_latest
 from ticketlake.plans import cleaning as C
 from ticketlake.plans.marts import monthly_summary, ticket_mart
 from ticketlake.sinks.store import Transaction, WarehouseStore
@@ -143,9 +143,9 @@ def load_airlines(ctx: LoadContext) -> None:
     _stage(ctx, "stg_airlines", feed, batches)
     cleaned = _materialize(ctx, C.clean_airlines(feed, C.PER_FILE, ctx.options), batches)
     changes = _scd2_changes(cleaned, batches, "airline_key", ["airline_name", "alliance"])
-    dim, loaded = scd2_apply(ctx.txn.read("dim_airline"), changes, "airline_key", ["airline_name", "alliance"],
-                             "airline_sk")
+    dim = scd2_apply(ctx.txn.read("dim_airline"), changes, "airline_key", ["airline_name", "alliance"], "airline_sk")
     ctx.txn.replace("dim_airline", dim)
+    loaded = loaded_per_batch(ctx.txn.read("dim_airline"), batches, "batch_id")
     _record(ctx, "airlines", cleaned, batches, loaded)
 
 
@@ -164,8 +164,9 @@ def load_airports(ctx: LoadContext) -> None:
     )
     attrs = ["airport_name", "city", "country"]
     changes = _scd2_changes(cleaned, batches, "airport_key", attrs)
-    dim, loaded = scd2_apply(ctx.txn.read("dim_airport"), changes, "airport_key", attrs, "airport_sk")
-    ctx.txn.replace("dim_airport", dim)
+    ctx.txn.replace("dim_airport", scd2_apply(ctx.txn.read("dim_airport"), changes, "airport_key", attrs,
+                                              "airport_sk"))
+    loaded = loaded_per_batch(ctx.txn.read("dim_airport"), batches, "batch_id")
     _record(ctx, "airports", cleaned, batches, loaded)
 
 
@@ -182,8 +183,9 @@ def load_passengers(ctx: LoadContext, updates: bool) -> None:
     cleaned = _materialize(ctx, C.Cleaned(dataset, cleaned.annotated, cleaned.values), batches)
     attrs = ["full_name", "email", "loyalty_status"]
     changes = _scd2_changes(cleaned, batches, "passenger_id", attrs)
-    dim, loaded = scd2_apply(ctx.txn.read("dim_passenger"), changes, "passenger_id", attrs, "passenger_sk")
-    ctx.txn.replace("dim_passenger", dim)
+    ctx.txn.replace("dim_passenger", scd2_apply(ctx.txn.read("dim_passenger"), changes, "passenger_id", attrs,
+                                                "passenger_sk"))
+    loaded = loaded_per_batch(ctx.txn.read("dim_passenger"), batches, "batch_id")
     _record(ctx, dataset, cleaned, batches, loaded)
 
 
@@ -217,8 +219,8 @@ def load_flights(ctx: LoadContext) -> None:
             "batch_id", "source_file", "source_row",
         )
     )
-    table, loaded = upsert_latest(ctx.txn.read("dim_flight"), incoming, "flight_key")
-    ctx.txn.replace("dim_flight", table)
+    ctx.txn.replace("dim_flight", upsert_latest(ctx.txn.read("dim_flight"), incoming, "flight_key"))
+    loaded = loaded_per_batch(ctx.txn.read("dim_flight"), batches)
     _record(ctx, "flights", cleaned, batches, loaded)
 
 
@@ -253,8 +255,8 @@ def load_sales(ctx: LoadContext, channel: str) -> None:
             "ticket_price", "taxes", "baggage_fees", "total_amount", "batch_id", "source_file", "source_row",
         )
     )
-    table, loaded = upsert_latest(ctx.txn.read(fact), incoming, "transaction_id")
-    ctx.txn.replace(fact, table)
+    ctx.txn.replace(fact, upsert_latest(ctx.txn.read(fact), incoming, "transaction_id"))
+    loaded = loaded_per_batch(ctx.txn.read(fact), batches)
     _record(ctx, channel, cleaned, batches, loaded)
 
 

@@ -43,6 +43,7 @@ FACT = _s(
     ("batch_id", LongType()),
     ("source_file", StringType()),
     ("source_row", LongType()),
+    ("first_batch_id", LongType()),
 )
 
 LOAD_STATUS = _s(
@@ -136,6 +137,7 @@ TABLES: dict[str, StructType] = {
         ("batch_id", LongType()),
         ("source_file", StringType()),
         ("source_row", LongType()),
+        ("first_batch_id", LongType()),
     ),
     "fact_corporate_sales": FACT,
     "fact_agency_sales": FACT,
