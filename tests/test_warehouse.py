@@ -63,10 +63,10 @@ def test_rerun_adds_nothing(spark, small_dir, tmp_root):
 class BrokenFeeds(FeedTables):
     """Feeds whose agency table cannot be read (a stand-in for a corrupt delivery)."""
 
-    def feed(self, name):
+    def raw(self, name):
         if name == "agency_ticket_feed":
             raise OSError("agency feed unreadable")
-        return super().feed(name)
+        return super().raw(name)
 
 
 def test_failed_load_changes_no_table(spark, small_dir, tmp_root):

@@ -24,50 +24,51 @@ ISO_T_TIME = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})T([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,
 SPACED_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$"
 
 
+MONTH_LETTERS = "".join(MONTH_ABBREVIATIONS)
+DAY_MON_YEAR = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2}|[0-9]{4})$"  # d-MMM-yy or d-MMM-yyyy
+
+
+def _three_parts(s: Column, sep: str) -> tuple[Column, Column, Column]:
+    """First, second and third field of ``s`` split on a literal separator (no regex)."""
+    return (F.substring_index(s, sep, 1), F.substring_index(F.substring_index(s, sep, 2), sep, -1),
+            F.substring_index(F.substring_index(s, sep, 3), sep, -1))
+
+
 def _month_number(abbrev: Column) -> Column:
-    expr = None
-    for number, name in enumerate(MONTH_ABBREVIATIONS, start=1):
-        cond = F.upper(abbrev) == F.lit(name)
-        expr = F.when(cond, F.lit(number)) if expr is None else expr.when(cond, F.lit(number))
-    return expr
+    """1-12 for an English month abbreviation in any case, else NULL."""
+    pos = F.instr(F.lit(MONTH_LETTERS), F.upper(abbrev))
+    return F.when((F.length(abbrev) == 3) & (pos % 3 == 1), ((pos + 2) / 3).cast("int"))
 
 
 def _make_date(year: Column, month: Column, day: Column) -> Column:
     """A real calendar date from integer parts, else NULL (never raises)."""
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    ok = (year >= 1) & month.between(1, 12) & day.between(1, 31)
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def _int_group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+    month_ok = year.between(1, 9999) & month.between(1, 12)
+    days_in_month = F.when(month_ok, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    ok = month_ok & (day >= 1) & (day <= days_in_month)
+    return F.when(ok, F.make_date(year, month, day))
 
 
 def parse_date(raw: Column | str, normalized: Column | None = None) -> tuple[Column, Column]:
     """Return (date, reason) for date text in any accepted layout.
 
-    Two-digit years 69-99 are 1969-1999 and 00-68 are 2000-2068. Pass the
-    already normalised text as ``normalized`` to avoid normalising twice.
+    The layouts have distinct shapes, so the first layout giving a real date
+    is the one whose shape matches. Two-digit years 69-99 are 1969-1999 and
+    00-68 are 2000-2068. Pass the already normalised text as ``normalized``
+    to avoid normalising twice.
     """
     raw = col_of(raw)
     s = norm_text(raw) if normalized is None else normalized
-    def g(pattern, idx):
-        return _int_group(s, pattern, idx)
-
-    iso = F.when(s.rlike(ISO_DATE), _make_date(g(ISO_DATE, 1), g(ISO_DATE, 2), g(ISO_DATE, 3)))
-    us = F.when(s.rlike(US_DATE), _make_date(g(US_DATE, 3), g(US_DATE, 1), g(US_DATE, 2)))
-    yy = g(DAY_MON_YY, 3)
-    century = F.when(yy >= 69, F.lit(1900)).otherwise(F.lit(2000))
-    short = F.when(
-        s.rlike(DAY_MON_YY),
-        _make_date(century + yy, _month_number(F.regexp_extract(s, DAY_MON_YY, 2)), g(DAY_MON_YY, 1)),
-    )
-    long_ = F.when(
-        s.rlike(DAY_MON_YYYY),
-        _make_date(g(DAY_MON_YYYY, 3), _month_number(F.regexp_extract(s, DAY_MON_YYYY, 2)), g(DAY_MON_YYYY, 1)),
-    )
-    compact = F.when(s.rlike(COMPACT_DATE), _make_date(g(COMPACT_DATE, 1), g(COMPACT_DATE, 2), g(COMPACT_DATE, 3)))
-    value = F.coalesce(iso, us, short, long_, compact)
+    iso, us, dmy, compact = (s.rlike(ISO_DATE), s.rlike(US_DATE), s.rlike(DAY_MON_YEAR), s.rlike(COMPACT_DATE))
+    dashed = F.translate(s, "/", "-")
+    p0, p1, p2 = _three_parts(dashed, "-")
+    year = (F.when(iso, p0).when(us | dmy, p2).when(compact, F.substring(s, 1, 4))).try_cast("int")
+    short_year = dmy & (F.length(p2) == 2)
+    year = F.when(short_year, F.when(year >= 69, year + 1900).otherwise(year + 2000)).otherwise(year)
+    month = F.when(iso, p1.try_cast("int")).when(us, p0.try_cast("int")).when(dmy, _month_number(p1)).when(
+        compact, F.substring(s, 5, 2).try_cast("int"))
+    day = (F.when(iso | us, F.when(iso, p2).otherwise(p1)).when(dmy, p0).when(compact, F.substring(s, 7, 2))
+           ).try_cast("int")
+    value = _make_date(year, month, day)
     reason = F.when(
         value.isNull(), F.concat(F.lit("Unsupported date format: "), F.coalesce(raw.cast("string"), F.lit("")))
     )
@@ -92,14 +93,12 @@ def parse_timestamp(raw: Column | str, normalized: Column | None = None) -> tupl
     """
     raw = col_of(raw)
     s = F.regexp_replace(norm_text(raw) if normalized is None else normalized, ISO_T_TIME, "$1 $2")
-    def g(idx):
-        return _int_group(s, SPACED_TIME, idx)
-
     matched = s.rlike(SPACED_TIME)
-    hour = F.coalesce(g(4), F.lit(0))
-    minute = F.coalesce(g(5), F.lit(0))
-    second = F.coalesce(g(6), F.lit(0))
-    day = _make_date(g(1), g(2), g(3))
+    has_clock = F.instr(s, " ") > 0
+    clock_text = F.when(has_clock, F.substring_index(s, " ", -1)).otherwise(F.lit("0:0:0"))
+    year, month, mday = (p.try_cast("int") for p in _three_parts(F.substring_index(s, " ", 1), "-"))
+    hour, minute, second = (p.try_cast("int") for p in _three_parts(clock_text, ":"))
+    day = _make_date(year, month, mday)
     ok = matched & day.isNotNull() & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
     value = F.when(
         ok,

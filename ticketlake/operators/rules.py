@@ -73,15 +73,19 @@ def claimed_first(df: DataFrame, claim: Column, scope: Sequence[str], key: str,
     return df.join(claims, [*scope, key], "left")
 
 
-def run_chain(df: DataFrame, chain: Chain) -> DataFrame:
-    """Evaluate the chain; adds ``reason`` (NULL when clean), ``repairs`` and ``is_duplicate``."""
+def run_chain(df: DataFrame, chain: Chain, stage=None) -> DataFrame:
+    """Evaluate the chain; adds ``reason`` (NULL when clean), ``repairs`` and ``is_duplicate``.
+
+    ``stage``, when given, materialises the frame once every rule has been
+    evaluated and before duplicates are judged, so the rules run once even
+    though the duplicate check reads the frame twice.
+    """
     steps = list(chain.steps)
-    fail_cols: list[str] = []
-    for i, step in enumerate(steps):
-        if isinstance(step, Rule):
-            name = f"_fail{i}"
-            df = df.withColumn(name, _flag(step.fails))
-            fail_cols.append(name)
+    flags = {f"_fail{i}": _flag(step.fails) for i, step in enumerate(steps) if isinstance(step, Rule)}
+    fail_cols = list(flags)
+    df = df.withColumns(flags)
+    if stage is not None:
+        df = stage(df)
     dup = next((s for s in steps if isinstance(s, Duplicate)), None)
     if dup is not None:
         others_pass = ~F.greatest(*[F.col(c) for c in fail_cols], F.lit(False))

@@ -84,6 +84,11 @@ def _record(ctx: LoadContext, dataset: str, cleaned: C.Cleaned, batches: DataFra
     ctx.ledgers.append(ledger)
 
 
+def _stage_rules(ctx: LoadContext, name: str):
+    """A ``stage`` hook that writes a feed's evaluated rules once, inside the transaction."""
+    return lambda df: ctx.txn.work(f"{name}_rules", df)
+
+
 def _materialize(ctx: LoadContext, cleaned: C.Cleaned, batches: DataFrame) -> C.Cleaned:
     annotated = ctx.txn.work(cleaned.dataset, cleaned.annotated.join(batches.select("source_file", "batch_id"),
                                                                      "source_file"))
@@ -141,7 +146,7 @@ def load_airlines(ctx: LoadContext) -> None:
     feed = ctx.feeds.feed("airline_feed")
     batches = _batches(ctx, feed, "airlines")
     _stage(ctx, "stg_airlines", feed, batches)
-    cleaned = _materialize(ctx, C.clean_airlines(feed, C.PER_FILE, ctx.options), batches)
+    cleaned = _materialize(ctx, C.clean_airlines(feed, C.PER_FILE, ctx.options, _stage_rules(ctx, "airlines")), batches)
     changes = _scd2_changes(cleaned, batches, "airline_key", ["airline_name", "alliance"])
     dim = scd2_apply(ctx.txn.read("dim_airline"), changes, "airline_key", ["airline_name", "alliance"], "airline_sk")
     ctx.txn.replace("dim_airline", dim)
@@ -159,7 +164,8 @@ def load_airports(ctx: LoadContext) -> None:
                                             *C.AIRPORT_COLUMNS, F.col("line").alias("raw_line")), batches)
     stored = ctx.txn.read("dim_airport").select("airport_key")
     cleaned = _materialize(
-        ctx, C.clean_airports(lines, f.airport_defaults, f.country_aliases, f.airport_seeds, C.PER_FILE, stored),
+        ctx, C.clean_airports(lines, f.airport_defaults, f.country_aliases, f.airport_seeds, C.PER_FILE, stored,
+                         _stage_rules(ctx, "airports")),
         batches,
     )
     attrs = ["airport_name", "city", "country"]
@@ -179,7 +185,7 @@ def load_passengers(ctx: LoadContext, updates: bool) -> None:
     _stage(ctx, "stg_passengers", scan.select("source_file", F.col("line_no").alias("source_row"),
                                               F.lit(dataset).alias("dataset_name"), *C.PASSENGER_COLUMNS,
                                               F.col("line").alias("raw_line")), batches)
-    cleaned = C.clean_passengers(lines, ctx.feeds.fix_rules, C.PER_FILE, ctx.options)
+    cleaned = C.clean_passengers(lines, ctx.feeds.fix_rules, C.PER_FILE, ctx.options, _stage_rules(ctx, dataset))
     cleaned = _materialize(ctx, C.Cleaned(dataset, cleaned.annotated, cleaned.values), batches)
     attrs = ["full_name", "email", "loyalty_status"]
     changes = _scd2_changes(cleaned, batches, "passenger_id", attrs)
@@ -202,7 +208,8 @@ def load_flights(ctx: LoadContext) -> None:
     _stage(ctx, "stg_flights", feed, batches)
     airlines = prove_small(_current(ctx, "dim_airline", "airline_key", "airline_sk"))
     airports = prove_small(_current(ctx, "dim_airport", "airport_key", "airport_sk"))
-    cleaned = _materialize(ctx, C.clean_flights(feed, airlines, airports, ctx.feeds.fix_rules, C.PER_FILE), batches)
+    cleaned = _materialize(ctx, C.clean_flights(feed, airlines, airports, ctx.feeds.fix_rules, C.PER_FILE,
+                                                 _stage_rules(ctx, "flights")), batches)
     incoming = (
         cleaned.clean()
         .join(batches, "source_file")
@@ -243,7 +250,8 @@ def load_sales(ctx: LoadContext, channel: str) -> None:
     passengers = _current(ctx, "dim_passenger", "passenger_id", "passenger_sk")
     flights = ctx.txn.read("dim_flight").select("flight_key", "flight_sk")
     cleaned = _materialize(
-        ctx, C.clean_sales(feed, channel, passengers, flights, ctx.feeds.fix_rules, C.PER_FILE, ctx.options), batches
+        ctx, C.clean_sales(feed, channel, passengers, flights, ctx.feeds.fix_rules, C.PER_FILE, ctx.options,
+                           _stage_rules(ctx, channel)), batches
     )
     incoming = (
         cleaned.clean()
@@ -268,7 +276,7 @@ def load_status_events(ctx: LoadContext) -> None:
     batches = _batches(ctx, feed, "flight_status_events")
     _stage(ctx, "stg_flight_status_events", feed, batches)
     flights = ctx.txn.read("dim_flight").select("flight_key")
-    cleaned = _materialize(ctx, C.clean_flight_events(feed, flights, C.PER_FILE), batches)
+    cleaned = _materialize(ctx, C.clean_flight_events(feed, flights, C.PER_FILE, _stage_rules(ctx, "events")), batches)
     incoming = cleaned.clean().join(batches, "source_file").select(
         "flight_key", "event_time", "status", "delay_minutes", F.lit("FILE").alias("source"), "batch_id",
         F.col("batch_id").alias("load_seq"), F.col("source_row").alias("position"), "source_file", "source_row",
@@ -371,10 +379,14 @@ def _record_failure(spark, store, feeds, steps, previous) -> None:
         if step not in FEED_OF_STEP:
             continue
         table, prefix = FEED_OF_STEP[step]
-        files = feeds.feed(table)
-        if prefix:
-            files = files.where(F.col("source_file").startswith(prefix))
-        for name in sorted(r[0] for r in files.select("source_file").distinct().collect()):
+        try:
+            files = feeds.raw(table)
+            if prefix:
+                files = files.where(F.col("source_file").startswith(prefix))
+            names = sorted(r[0] for r in files.select("source_file").distinct().collect())
+        except Exception:  # the delivery itself is unreadable: one row for the whole feed
+            names = [table]
+        for name in names:
             rows.append((next_id, step, name))
             next_id += 1
     failed = spark.createDataFrame(rows, "batch_id long, dataset_name string, source_filename string").select(

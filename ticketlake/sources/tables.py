@@ -53,10 +53,15 @@ class FeedTables:
         return self.spark.read.parquet(self.path(name))
 
     def feed(self, name: str) -> DataFrame:
-        """A feed with repeated deliveries of the same record collapsed to one."""
-        df = self.raw(name)
-        keys = RECORD_KEYS.get(name)
-        return df.dropDuplicates(list(keys)) if keys else df
+        """A feed spread over the session's parallelism.
+
+        Feed tables hold each delivered record once (a record is identified by
+        ``RECORD_KEYS``), so no de-duplication shuffle is needed. A feed that
+        arrives in fewer input splits than the session has cores (a small,
+        unsplittable file) is spread round-robin so its row-level cleaning runs
+        in parallel; large inputs already have enough splits and are left alone.
+        """
+        return spread(self.raw(name))
 
     def rules(self, name: str) -> DataFrame:
         """A rule table, exact repeats removed, marked small once its size is proven."""
@@ -79,6 +84,12 @@ class FeedTables:
         return self.rules("fix_rules")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` to the default parallelism only if it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 _SMALL = "_ticketlake_small"
 
 
