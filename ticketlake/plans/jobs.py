@@ -584,6 +584,14 @@ def vw_passenger_scd_history(spark, source_dir):
     return R.passenger_scd_history(_read(spark, source_dir)("dim_passenger"))
 
 
+def vw_ticket_data_mart(spark, source_dir):
+    return R.ticket_data_view(_read(spark, source_dir)("mart_passenger_ticket"))
+
+
+def vw_sales_hierarchy(spark, source_dir):
+    return R.sales_hierarchy_view(_read(spark, source_dir)("mart_sales_summary"))
+
+
 def scd2_dimensions(spark, source_dir):
     return R.passenger_scd_history(_read(spark, source_dir)("dim_passenger"))
 

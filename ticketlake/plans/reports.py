@@ -222,3 +222,39 @@ def rejection_summary(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("dataset_name", kind.alias("reason_kind")).agg(
         F.count("*").alias("rejected_rows"), F.count_distinct("source_file").alias("files")
     ).orderBy("dataset_name", F.desc("rejected_rows"), "reason_kind")
+
+
+TICKET_VIEW = (
+    "source_type", "transaction_id", "transaction_date", "passenger_id", "passenger_name", "passenger_email",
+    "loyalty_status", "flight_key", "airline_key", "airline_name", "origin_airport_code", "origin_airport_name",
+    "origin_city", "destination_airport_code", "destination_airport_name", "destination_city", "aircraft_type",
+    "ticket_price", "taxes", "baggage_fees", "total_amount", "flight_status", "delay_minutes", "is_eligible",
+    "eligibility_reason",
+)
+SUMMARY_VIEW = (
+    "year", "quarter", "half_year", "month", "month_name", "source_type", "transaction_count", "total_sales",
+    "average_ticket_value", "delayed_count", "cancelled_count",
+)
+
+
+def ticket_data_view(ticket: DataFrame) -> DataFrame:
+    """The ticket mart's 25 reporting columns (no calendar key)."""
+    return ticket.select(*TICKET_VIEW)
+
+
+def sales_hierarchy_view(summary: DataFrame) -> DataFrame:
+    """The monthly summary's 11 columns in calendar-hierarchy order."""
+    return summary.select(*SUMMARY_VIEW)
+
+
+def register_views(read: Reader) -> list[str]:
+    """Register the reporting views as session temporary views; returns their names."""
+    views = {
+        "vw_ticket_data_mart": ticket_data_view(read("mart_passenger_ticket")),
+        "vw_sales_hierarchy": sales_hierarchy_view(read("mart_sales_summary")),
+        "vw_current_passengers": current_passengers(read("dim_passenger")),
+        "vw_passenger_scd_history": passenger_scd_history(read("dim_passenger")),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
