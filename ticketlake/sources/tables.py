@@ -85,9 +85,15 @@ class FeedTables:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` to the default parallelism only if it has fewer partitions."""
+    """Repartition ``df`` to the default parallelism only if it has fewer partitions.
+
+    Rows are spread by delivered file, so per-batch outputs (staging, logs)
+    stay one file per batch and task.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "source_file") if "source_file" in df.columns else df.repartition(cores)
 
 
 _SMALL = "_ticketlake_small"
