@@ -18,6 +18,9 @@ from pyspark.sql.utils import AnalysisException
 
 from ticketlake.schemas import TABLES, conform
 
+# Tables written partitioned by batch (staging and the quarantine and repair logs).
+PARTITIONED = frozenset({"rejected_records", "repair_log", *[t for t in TABLES if t.startswith("stg_")]})
+
 
 class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -56,7 +59,9 @@ class WarehouseStore:
         schema = TABLES[table]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        # Each snapshot folder is its own table root (some are partitioned by batch).
+        if table not in PARTITIONED:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # Each snapshot of a batch-partitioned table is its own partitioned root.
         frames = [self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames()) for p in paths]
         out = frames[0]
         for f in frames[1:]:
