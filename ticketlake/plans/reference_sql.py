@@ -107,6 +107,46 @@ SELECT source_file, source_row,
 FROM m
 """
 
+_CLEAN_AIRLINE_ROWS = f"""
+  n AS (
+    SELECT source_file, source_row, upper({_n('airline_key')}) AS k, {_n('airline_name')} AS nm,
+           {_n('alliance')} AS al
+    FROM airline_feed
+  ), r AS (
+    SELECT *,
+           CASE WHEN NOT regexp_full_match(k, '[A-Z0-9]{{2,3}}')
+                THEN 'Airline key must contain two or three letters or numbers'
+                WHEN nm = '' THEN 'Missing airline name' END AS pre,
+           CASE WHEN al = '' THEN 'Independent' ELSE al END AS alliance_final
+    FROM n
+  ), c AS (
+    SELECT *, min(CASE WHEN pre IS NULL THEN source_row END) OVER (PARTITION BY source_file, k) AS first_ok
+    FROM r
+  ), f AS (
+    SELECT *, coalesce(pre, CASE WHEN source_row > first_ok THEN 'Duplicate airline key: ' || k END) AS reason
+    FROM c
+  )"""
+
+CLEAN_AIRLINE_ROWS = f"""
+WITH {_CLEAN_AIRLINE_ROWS}
+SELECT source_file, source_row,
+       CASE WHEN reason IS NULL THEN k END AS airline_key,
+       CASE WHEN reason IS NULL THEN nm END AS airline_name,
+       CASE WHEN reason IS NULL THEN alliance_final END AS alliance,
+       CASE WHEN reason IS NULL THEN sha256(nm || '|' || alliance_final) END AS record_hash,
+       reason
+FROM f
+"""
+
+FLIGHT_AIRLINE_PREFIX = f"""
+WITH {_CLEAN_AIRLINE_ROWS},
+  keys AS (SELECT DISTINCT k FROM f WHERE reason IS NULL),
+  flights AS (SELECT DISTINCT upper({_n('flight_key')}) AS flight_key FROM flight_feed)
+SELECT flights.flight_key, arg_max(keys.k, length(keys.k)) AS airline_key
+FROM flights LEFT JOIN keys ON starts_with(flights.flight_key, keys.k)
+GROUP BY flights.flight_key
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "normalize_text": NORMALIZED_AIRLINE_TEXT,
@@ -118,4 +158,6 @@ REFERENCE_SQL = {
     "zero_on_time_delay": ON_TIME_DELAY_ZEROED,
     "standardize_money": TICKET_PRICE_MONEY,
     "map_sales_passenger_id": SALES_PASSENGER_MAPPING,
+    "clean_airlines": CLEAN_AIRLINE_ROWS,
+    "infer_flight_airline": FLIGHT_AIRLINE_PREFIX,
 }
