@@ -41,11 +41,11 @@ from ticketlake.plans import cleaning as C
 from ticketlake.plans import marts as M
 from ticketlake.plans import reports as R
 from ticketlake.plans import warehouse as W
-from ticketlake.session import checkpoint_root, materialize, scratch_path
+from ticketlake.session import materialize, scratch_path
 from ticketlake.sinks.store import WarehouseStore
 from ticketlake.sources.contract import source_contract as gate_files
-from ticketlake.sources.lines import ragged_scan, wrapped_scan
-from ticketlake.sources.tables import FeedTables, is_small, keep_small, prove_small
+from ticketlake.sources.lines import wrapped_scan
+from ticketlake.sources.tables import FeedTables, keep_small, prove_small
 from ticketlake.streaming import status_stream as S
 
 _LOCK = threading.RLock()

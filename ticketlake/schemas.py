@@ -46,16 +46,6 @@ FACT = _s(
     ("first_batch_id", LongType()),
 )
 
-LOAD_STATUS = _s(
-    ("dataset_name", StringType()),
-    ("source_file", StringType()),
-    ("rows_received", LongType()),
-    ("rows_loaded", LongType()),
-    ("rows_rejected", LongType()),
-    ("rows_repaired", LongType()),
-    ("status", StringType()),
-)
-
 TABLES: dict[str, StructType] = {
     "ingestion_batches": _s(
         ("batch_id", LongType()),
