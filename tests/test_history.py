@@ -40,9 +40,17 @@ def test_scd2_values_a_a_b_a(spark):
         map(tuple, dim.select("airline_name", "effective_from", "is_current").collect()))
 
 
-def test_scd2_refuses_two_changes_at_one_time(spark):
+def test_scd2_same_instant_last_file_wins(spark):
     rows = changes(spark, [(1, "A"), (2, "B")]).withColumn("effective_from", F.lit(dt.datetime(2024, 1, 1)))
     dim = scd2_apply(empty_dim(spark), rows, "airline_key", ["airline_name", "alliance"], "airline_sk")
+    assert [(r["airline_name"], r["is_current"]) for r in dim.collect()] == [("B", True)]
+
+
+def test_scd2_refuses_a_change_earlier_than_the_previous_batch(spark):
+    rows = changes(spark, [(1, "A"), (2, "B")]).withColumn(
+        "effective_from", F.when(F.col("batch_id") == 1, F.lit(dt.datetime(2024, 2, 1))).otherwise(
+            F.lit(dt.datetime(2024, 1, 1))))
+    dim = scd2_apply(empty_dim(spark), rows, "airline_key", ["airline_name", "alliance"], "airline_sk")
     with pytest.raises(Exception, match="not later"):
         dim.collect()
 

@@ -45,7 +45,12 @@ def scd2_apply(current: DataFrame, changes: DataFrame, key: str, attrs: Sequence
     """
     cols = [key, *attrs, "record_hash", "effective_from", "batch_id"]
     base = current.where(F.col("is_current")).select(*cols, F.lit(True).alias("_stored"))
-    incoming = changes.select(*cols, F.lit(False).alias("_stored"))
+    # Several files delivered at one instant: the last of them wins for that instant.
+    same_time = changes.groupBy(key, "effective_from").agg(
+        F.max_by(F.struct(*attrs, "record_hash", "batch_id"), F.col("batch_id")).alias("_last"))
+    incoming = same_time.select(key, *[F.col(f"_last.{c}").alias(c) for c in (*attrs, "record_hash")],
+                                "effective_from", F.col("_last.batch_id").alias("batch_id"),
+                                F.lit(False).alias("_stored"))
     timeline = base.unionByName(incoming)
     stored_from = F.max(F.when(F.col("_stored"), F.col("effective_from"))).over(Window.partitionBy(key))
     timeline = timeline.withColumn("_stored_from", stored_from).where(
