@@ -68,11 +68,47 @@ def feeds(spark: SparkSession, source_dir: str) -> FeedTables:
     return _memo(spark, source_dir, "feeds", lambda: FeedTables(spark, source_dir))
 
 
+def _fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Identifies a build: the feed files (path, size, modification time) and this library's code."""
+    from pathlib import Path
+
+    from ticketlake.sources.tables import FEED_TABLES, RULE_TABLES
+
+    digest = hashlib.sha256(source_dir.rstrip("/").encode())
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in (*FEED_TABLES, *RULE_TABLES):
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        for status in fs.listStatus(path):
+            digest.update(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}".encode())
+    for code in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
+        digest.update(code.read_bytes())
+    return digest.hexdigest()[:20]
+
+
+def _committed(store: WarehouseStore) -> bool:
+    return store.commit_number > 0 and store.read("ingestion_batches").limit(1).count() > 0
+
+
 def warehouse_for(spark: SparkSession, source_dir: str) -> WarehouseStore:
-    """The warehouse bootstrapped from ``source_dir`` (built once per session and folder)."""
+    """The warehouse bootstrapped from ``source_dir``.
+
+    Built once per session and folder. When the session names a shared
+    ``spark.checkpoint.dir``, the build lives at a path derived from the
+    feeds and the library code, so later sessions reuse a committed build of
+    the same inputs instead of loading them again.
+    """
     def build() -> WarehouseStore:
-        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
-        store = WarehouseStore(spark, scratch_path(spark, f"warehouse-{tag}"))
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if shared:
+            store = WarehouseStore(spark, f"{shared.rstrip('/')}/ticketlake-warehouses/"
+                                          f"{_fingerprint(spark, source_dir)}")
+            if _committed(store):
+                return store
+        else:
+            tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+            store = WarehouseStore(spark, scratch_path(spark, f"warehouse-{tag}"))
         W.bootstrap(spark, store, feeds(spark, source_dir))
         return store
     return _memo(spark, source_dir, "warehouse", build)
