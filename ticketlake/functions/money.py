@@ -24,7 +24,7 @@ def parse_money(raw: Column | str, normalized: Column | None = None) -> tuple[Co
     that does not fit decimal(12,2) is invalid.
     """
     raw = col_of(raw)
-    cleaned = F.translate(norm_text(raw) if normalized is None else normalized, "$,", "")
+    cleaned = F.trim(F.translate(norm_text(raw) if normalized is None else normalized, "$,", ""))
     syntax_ok = cleaned.rlike(DECIMAL_SYNTAX)
     parsed = F.when(syntax_ok, cleaned.try_cast("decimal(38,18)"))
     rounded = F.bround(parsed, 2)

@@ -63,7 +63,7 @@ FROM (SELECT source_file, source_row, {_DELAY} AS d,
 WHERE s = 'ON_TIME' AND d IS NOT NULL AND d >= 0
 """
 
-_MONEY_TEXT = f"replace(replace({_n('ticket_price')}, '$', ''), ',', '')"
+_MONEY_TEXT = f"trim(replace(replace({_n('ticket_price')}, '$', ''), ',', ''))"
 
 TICKET_PRICE_MONEY = f"""
 WITH c AS (

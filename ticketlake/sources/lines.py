@@ -18,18 +18,21 @@ from ticketlake.sources.tables import bounded_broadcast, is_small
 # One CSV field: a quoted run (possibly unterminated, possibly followed by
 # stray text) or any text without a comma.
 _FIELD = r'"(?:[^"]|"")*"?[^,]*|[^,]*'
-_FIELDS = r"(?:^|,)(" + _FIELD + r")"
+# Matched against the line with a comma in front, so every field match starts by consuming a comma.
+_FIELDS = r",(" + _FIELD + r")"
 BOM = "\ufeff"
 
 
 def split_csv_line(line: Column) -> Column:
     """array<string> of the line's fields; an empty line has none."""
-    tokens = F.regexp_extract_all(line, F.lit(_FIELDS), F.lit(1))
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), F.lit(1))
+    quoted = r'^"((?:[^"]|"")*)"?(.*)$'
     values = F.transform(
         tokens,
         lambda t: F.when(
             t.startswith('"'),
-            F.regexp_replace(F.regexp_replace(t, r'^"((?:[^"]|"")*)"?(.*)$', "$1$2"), '""', '"'),
+            F.concat(F.replace(F.regexp_extract(t, quoted, 1), F.lit('""'), F.lit('"')),
+                     F.regexp_extract(t, quoted, 2)),
         ).otherwise(t),
     )
     return F.when(line == "", F.array().cast("array<string>")).otherwise(values)
