@@ -955,7 +955,11 @@ def stream_refresh_marts(spark: SparkSession, source_dir: str, work_dir: str | N
 
 def warehouse_event_sink(spark: SparkSession, store: WarehouseStore,
                          threshold: int = DEFAULT_THRESHOLD_MINUTES) -> S.StatusEventSink:
-    """A stream sink that appends new events to the warehouse log and refreshes its marts, one commit per micro-batch."""
+    """A stream sink that appends new events to the warehouse log and refreshes its marts, one commit per micro-batch.
+
+    Only the tickets of flights touched by the micro-batch change status; the
+    summary is re-aggregated from the updated ticket mart.
+    """
     state: dict = {}
 
     def append(df: DataFrame) -> None:
@@ -968,8 +972,10 @@ def warehouse_event_sink(spark: SparkSession, store: WarehouseStore,
             F.unix_micros(F.col("received_at")).alias("position"),
         )
         txn.append("flight_status_events", rows)
-        ctx = W.LoadContext(spark, None, txn, threshold=threshold)
-        W.refresh_marts(ctx)
+        ticket = M.refresh_flight_status(txn.read("mart_passenger_ticket"), txn.read("flight_status_events"),
+                                         df.select("flight_key"), threshold)
+        txn.replace("mart_passenger_ticket", ticket)
+        txn.replace("mart_sales_summary", M.monthly_summary(txn.read("mart_passenger_ticket")))
         state["txn"] = txn
 
     def quarantine(df: DataFrame) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ticketlake.config import DEFAULT_THRESHOLD_MINUTES
 from ticketlake.functions import eligibility
 from ticketlake.operators.history import latest_per_key
+from ticketlake.sources.tables import bounded_broadcast, is_small, prove_small
 
 Reader = Callable[[str], DataFrame]
 
@@ -135,3 +136,29 @@ def monthly_summary(ticket: DataFrame) -> DataFrame:
         "delayed_count",
         "cancelled_count",
     )
+
+
+def refresh_flight_status(ticket: DataFrame, events: DataFrame, touched_flights: DataFrame,
+                          threshold: int = DEFAULT_THRESHOLD_MINUTES) -> DataFrame:
+    """The ticket mart with status, delay and eligibility recomputed for ``touched_flights`` only.
+
+    Used after new events arrive: the latest status is recomputed for the
+    flights they touch (a small, proven-size set, broadcast) and only those
+    flights' tickets change; no fact or dimension is joined again.
+    """
+    touched = prove_small(touched_flights.select("flight_key").distinct())
+    latest = latest_flight_status(events.join(bounded_broadcast(touched), "flight_key"))
+    updates = latest.select("flight_key", F.col("status").alias("_status"), F.col("delay_minutes").alias("_delay"))
+    joined = ticket.join(bounded_broadcast(updates, is_small(touched)), "flight_key", "left")
+    status = F.coalesce(F.col("_status"), F.col("flight_status"))
+    delay = F.when(F.col("_status").isNotNull(), F.col("_delay")).otherwise(F.col("delay_minutes")).cast("int")
+    is_eligible, reason = eligibility(status, delay, threshold)
+    changed = F.col("_status").isNotNull()
+    return joined.select(
+        *[c for c in ticket.columns if c not in ("flight_status", "delay_minutes", "is_eligible",
+                                                   "eligibility_reason")],
+        status.alias("flight_status"),
+        delay.alias("delay_minutes"),
+        F.when(changed, is_eligible).otherwise(F.col("is_eligible")).alias("is_eligible"),
+        F.when(changed, reason).otherwise(F.col("eligibility_reason")).alias("eligibility_reason"),
+    ).select(*ticket.columns)
