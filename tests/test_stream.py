@@ -56,3 +56,40 @@ def test_streamed_marts_equal_a_full_rebuild(spark, small_dir, tmp_root):
         map(tuple, rebuilt.select(*cols).collect()))
     full = M.monthly_summary(rebuilt).select(*summary.columns)
     assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_restart_picks_up_only_new_message_files(spark, small_dir, tmp_root):
+    topic = f"{tmp_root}/topic"
+    messages = jobs.feeds(spark, small_dir).raw("status_messages")
+    first = messages.where(F.col("topic_offset") % 2 == 0)
+    second = messages.where(F.col("topic_offset") % 2 == 1)
+    first.coalesce(1).write.parquet(f"{topic}/part-a")
+    log_path = f"{tmp_root}/log"
+    schema = ("flight_key string, event_time timestamp_ntz, status string, delay_minutes int, source string, "
+              "received_at timestamp, topic_partition int, topic_offset long, stream_batch long")
+
+    def read_log():
+        try:
+            return spark.read.schema(schema).parquet(log_path)
+        except Exception:  # nothing stored yet
+            return spark.createDataFrame([], schema)
+
+    flights = jobs._clean_flight_keys(spark, small_dir)
+    sink = S.StatusEventSink(spark, lambda: flights, read_log,
+                             lambda df: df.write.mode("append").parquet(log_path),
+                             lambda df: df.write.mode("append").parquet(f"{tmp_root}/bad"))
+
+    def run():
+        stream = spark.readStream.schema(messages.schema).option("recursiveFileLookup", "true").parquet(topic)
+        S.start_consumer(stream, sink, f"{tmp_root}/checkpoint").awaitTermination()
+
+    run()
+    after_first = read_log().count()
+    second.coalesce(1).write.parquet(f"{topic}/part-b")
+    run()
+    run()
+    log = read_log()
+    keys = ["flight_key", "event_time", "status"]
+    assert log.count() == log.select(*keys).distinct().count() >= after_first
+    whole = S.judge_messages(S.validate_events(S.decode_messages(messages), flights)).where("loaded")
+    assert log.select(*keys).distinct().count() == whole.select(*keys).distinct().count()
