@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fold(doc_id: Column | str, folds: int) -> Column:
+def fold(doc_id: str, folds: int) -> Column:
     """The fold 0 .. folds-1 of a document, from the CRC-32 of its id as text. A null id counts as the empty text."""
-    return F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit("")).cast("string").cast("binary")) % folds
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sizes: tuple[int, int], longest: int) -> list[tuple[bytes, int]]:
