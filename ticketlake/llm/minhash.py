@@ -6,7 +6,7 @@
    agree in a bin with a probability equal to their Jaccard similarity.
 2. Exact copies of a set collapse into one node before anything is compared.
 3. Bins are read in bands; nodes that agree on a whole band share a bucket. Each
-   bucket links its members to a few hubs only (a star), never to each other,
+   bucket links its members to one hub only (a star), never to each other,
    so the number of candidate pairs grows with the nodes, not with the square
    of a bucket. Buckets that still hold several components get fresh hubs once.
 4. Candidates are confirmed on their full shingle sets, and confirmed links are
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +31,8 @@ from ticketlake.llm.text_arrays import mix64, shingle_sets
 from ticketlake.session import materialize
 
 BINS, BAND_ROWS = 256, 8
-#: Hubs of each bucket, and of those that still hold several components after the first links.
-HUBS, LATE_HUBS = 3, 24
+#: Fresh hubs of a bucket that still holds several components after its first star.
+LATE_HUBS = 24
 
 _BIN = np.arange(BINS, dtype=np.uint64)
 #: The bins of each band: all of them in order, then half of them dealt anew.
@@ -117,16 +117,15 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(shared.select("bucket"), "bucket").select("node", "bucket")
 
 
-def star_pairs(members: DataFrame, first_order: int, hubs: int) -> DataFrame:
-    """Distinct (a, b), a < b, linking the members (node, bucket, component) of each bucket to ``hubs`` of them.
+def star_pairs(members: DataFrame, ranks: list[Column]) -> DataFrame:
+    """Distinct (a, b), a < b, linking the members (node, bucket, component) of each bucket to its hubs.
 
-    Hubs are the smallest nodes under different pseudo-random orders, the same
-    in all buckets. Pairs that one component already holds are left out.
+    The smallest node under each rank is a hub. A member is linked to hubs of smaller components only: a
+    large component almost always has the smaller id, so one straggler is compared with it and not the reverse.
     """
-    orders = range(first_order, first_order + hubs)
-    least = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("rank"), "node", "component")).alias(f"hub{i}") for i in orders]
-    stars = members.groupBy("bucket").agg(*least).select("bucket", F.array_distinct(F.array(*(F.struct(f"hub{i}.node", f"hub{i}.component") for i in orders))).alias("hubs"))
-    pairs = members.join(stars, "bucket").select("node", "component", F.explode("hubs").alias("hub")).filter("component <> hub.component")
+    least = [F.min(F.struct(rank.alias("rank"), "node", "component")).alias(f"hub{i}") for i, rank in enumerate(ranks)]
+    stars = members.groupBy("bucket").agg(*least).select("bucket", F.array_distinct(F.array(*(F.struct(f"hub{i}.node", f"hub{i}.component") for i in range(len(ranks))))).alias("hubs"))
+    pairs = members.join(stars, "bucket").select("node", "component", F.explode("hubs").alias("hub")).filter("component > hub.component")
     return pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
 
 
@@ -172,14 +171,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
     nodes = materialize(spark, nodes, "nodes")
 
     members = materialize(spark, shared_buckets(nodes), "buckets")
-    pairs = star_pairs(members.withColumn("component", F.col("node")), 0, HUBS)
+    pairs = star_pairs(members.withColumn("component", F.col("node")), [F.col("node")])
     links = confirmed(spark, docs, nodes, pairs, shingle_words, similarity)
     components = connected_components(spark, links)
 
     # A text can lie just below the threshold from every hub yet reach another member: such buckets get fresh hubs.
     placed = members.join(components, "node", "left").select("node", "bucket", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("first"), F.max("component").alias("last")).filter((F.col("size") > HUBS) & (F.col("first") != F.col("last")))
-    late = confirmed(spark, docs, nodes, star_pairs(placed.join(split, "bucket", "left_semi"), HUBS, LATE_HUBS), shingle_words, similarity)
+    split = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("first"), F.max("component").alias("last")).filter((F.col("size") > 2) & (F.col("first") != F.col("last")))
+    fresh = [F.xxhash64("node", F.lit(i)) for i in range(LATE_HUBS)]
+    late = confirmed(spark, docs, nodes, star_pairs(placed.join(split, "bucket", "left_semi"), fresh), shingle_words, similarity)
     if not late.isEmpty():
         components = connected_components(spark, links.union(late))
 

@@ -25,7 +25,7 @@ from ticketlake.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
-BLOCK = 20_000
+BLOCK = 5_000
 #: Weights of the sources in the order of their names, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
 
