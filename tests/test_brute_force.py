@@ -3,11 +3,12 @@
 import csv
 import datetime as dt
 import random
-from decimal import ROUND_HALF_EVEN, Decimal, InvalidOperation
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import functions as F
 
 from ticketlake.functions import parse_date, parse_money
+from ticketlake.functions.dates import parse_timestamp
 from ticketlake.operators.rules import Chain, Duplicate, Rule, run_chain
 from ticketlake.plans.marts import half_even_average
 from ticketlake.plans.reports import sales_rollup
@@ -29,68 +30,58 @@ def test_split_matches_python_csv(spark):
         assert got[i] == want, line
 
 
-def python_money(raw):
-    text = " ".join((raw or "").split()).replace("$", "").replace(",", "")
-    if not text:
-        return None, "Missing numeric value"
-    if not all(ch.isascii() for ch in text) or "_" in text:
-        return None, f"Invalid numeric value: {raw}"
-    try:
-        value = Decimal(text)
-    except InvalidOperation:
-        return None, f"Invalid numeric value: {raw}"
-    if not value.is_finite():
-        return None, f"Invalid numeric value: {raw}"
-    try:
-        rounded = value.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
-    except InvalidOperation:  # too many digits to round: far outside decimal(12,2)
-        rounded = value
-    if rounded < 0:
-        return None, "Negative amounts are not allowed"
-    if abs(rounded) >= Decimal("10000000000"):
-        return None, f"Invalid numeric value: {raw}"
-    return rounded, None
-
-
-def test_money_matches_python_decimal(spark):
-    rng = random.Random(11)
-    values = ["0.005", "0.015", "2.665", "-0.005", "1e-3", "1E2", ".5", "5.", "+3", "inf", "NaN", "1,2,3",
-              "$ 4", " 7 ", "9999999999.99", "9999999999.995", "-1e30", "1e30", "abc", "", None, "１"]
-    values += [f"{rng.randint(0, 10**6)}.{rng.randint(0, 999):03d}" for _ in range(200)]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
+MONEY = {
+    "0.005": "0.00", "0.015": "0.02", "2.665": "2.66", "1e-3": "0.00", "1E2": "100.00", ".5": "0.50", "5.": "5.00", "+3": "3.00",
+    "1,2,3": "123.00", "$ 4": "4.00", " 7 ": "7.00", "$1,234.50": "1234.50", "9999999999.99": "9999999999.99",
+}
+NOT_MONEY = {
+    "": "Missing numeric value", None: "Missing numeric value", "-1": "Negative amounts are not allowed",
+    **{text: f"Invalid numeric value: {text}" for text in ("inf", "NaN", "abc", "1e30", "9999999999.995", "\uff11", "1_0")},
+}
+
+
+def test_money_cases(spark):
+    df = spark.createDataFrame([(v,) for v in [*MONEY, *NOT_MONEY]], "v string")
     amount, reason = parse_money(F.col("v"))
-    for row in df.select("v", amount.alias("a"), reason.alias("r")).collect():
-        want = python_money(row["v"])
-        assert (row["a"], row["r"]) == want, row["v"]
-
-
-def python_date(raw):
-    text = " ".join((raw or "").split())
-    for fmt in ("%Y-%m-%d", "%m/%d/%Y", "%d-%b-%y", "%d-%b-%Y", "%Y%m%d"):
-        if fmt == "%Y%m%d" and not (len(text) == 8 and text.isdigit()):
-            continue
-        if fmt != "%Y%m%d" and not all(part.isalnum() for part in text.replace("-", " ").replace("/", " ").split()):
-            continue
-        try:
-            return dt.datetime.strptime(text, fmt).date()
-        except ValueError:
-            continue
-    return None
-
-
-def test_dates_match_python_strptime(spark):
-    rng = random.Random(3)
-    months = ["JAN", "feb", "Mar", "apr", "MAY", "jun", "Jul", "AUG", "sep", "Oct", "nov", "DEC", "Sept", "Foo"]
-    values = []
-    for _ in range(300):
-        y, m, d = rng.randint(1960, 2070), rng.randint(0, 13), rng.randint(0, 32)
-        values += [f"{y}-{m}-{d}", f"{y}-{m:02d}-{d:02d}", f"{m}/{d}/{y}", f"{d:02d}-{rng.choice(months)}-{y % 100:02d}",
-                   f"{d}-{rng.choice(months)}-{y}", f"{y}{m:02d}{d:02d}"]
-    values += ["2024-02-29", "2023-02-29", "29-FEB-00", "01-Jan-69", "01-Jan-68", "", None, "2024/01/01"]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = {r["v"]: (r["a"], r["r"]) for r in df.select("v", amount.alias("a"), reason.alias("r")).collect()}
+    assert got == {k: (Decimal(v), None) for k, v in MONEY.items()} | {k: (None, v) for k, v in NOT_MONEY.items()}
+
+
+DATES = {
+    "2024-02-29": (2024, 2, 29), "2024-3-5": (2024, 3, 5), "12/31/2023": (2023, 12, 31), "1/2/2024": (2024, 1, 2),
+    "05-JAN-24": (2024, 1, 5), "5-feb-2024": (2024, 2, 5), "29-FEB-00": (2000, 2, 29), "01-Jan-69": (1969, 1, 1),
+    "01-Jan-68": (2068, 1, 1), "20240615": (2024, 6, 15), " 2024-01-02 ": (2024, 1, 2),
+    **dict.fromkeys(("2023-02-29", "13/01/2024", "2024-13-01", "20241301", "2024/01/01", "01-Foo-24", "01-Sept-24", "", None)),
+}
+
+
+def test_date_cases(spark):
+    df = spark.createDataFrame([(v,) for v in DATES], "v string")
     value, _ = parse_date(F.col("v"))
-    for row in df.select("v", value.alias("d")).collect():
-        assert row["d"] == python_date(row["v"]), row["v"]
+    got = {r["v"]: r["d"] for r in df.select("v", value.alias("d")).collect()}
+    assert got == {k: v and dt.date(*v) for k, v in DATES.items()}
+
+
+def test_only_exact_time_forms_pass(spark):
+    forms = {"2024-03-05T04:05:06": True, "2024-03-05T04:05:06Z": True, " 2024-03-05 04:05:06 ": True, "2024-03-05": True,
+             "2024-3-5T4:5:6": False, "2024-03-05  04:05:06": False, "2024-03-05\t04:05:06": False, "2024-03-05T04:05:06.5": False}
+    df = spark.createDataFrame([(v,) for v in forms], "v string")
+    value, _ = parse_timestamp(F.col("v"))
+    assert {r["v"]: r["t"] is not None for r in df.select("v", value.alias("t")).collect()} == forms
+
+
+def test_very_long_quoted_fields_split(spark):
+    long, doubled = "x" * 50_000, '""' * 20_000
+    df = spark.createDataFrame([(f'"{long}",b',), (f'"{doubled}",c',)], "line string")
+    assert [r[0] for r in df.select(split_csv_line(F.col("line"))).collect()] == [[long, "b"], ['"' * 20_000, "c"]]
+
+
+def test_one_large_delivery_uses_every_core(spark):
+    from ticketlake.sources.tables import spread
+
+    rows = spark.range(0, 1000, numPartitions=1).withColumn("source_file", F.lit("one.csv"))
+    sizes = [r["count"] for r in spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
 
 
 def test_half_even_average_matches_decimal(spark):

@@ -20,8 +20,8 @@ DAY_MON_YYYY = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"  # d-MMM-yyyy
 COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"  # yyyyMMdd, exactly 8 digits
 
 # Accepted time stamps: yyyy-MM-ddTHH:mm:ss[Z], yyyy-MM-dd HH:mm:ss, yyyy-MM-dd.
-ISO_T_TIME = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})T([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})Z?$"
-SPACED_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$"
+ISO_T_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})Z?$"
+SPACED_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
 
 
 MONTH_LETTERS = "".join(MONTH_ABBREVIATIONS)
@@ -92,8 +92,10 @@ def parse_timestamp(raw: Column | str, normalized: Column | None = None) -> tupl
     Fractions, offsets and other forms are rejected.
     """
     raw = col_of(raw)
-    s = F.regexp_replace(norm_text(raw) if normalized is None else normalized, ISO_T_TIME, "$1 $2")
-    matched = s.rlike(SPACED_TIME)
+    trimmed = norm_text(raw) if normalized is None else normalized
+    s = F.regexp_replace(trimmed, ISO_T_TIME, "$1 $2")
+    # Only outer spaces may differ from the accepted form; white space within the text must be as it is there.
+    matched = s.rlike(SPACED_TIME) & F.contains(raw.cast("string"), trimmed)
     has_clock = F.instr(s, " ") > 0
     clock_text = F.when(has_clock, F.substring_index(s, " ", -1)).otherwise(F.lit("0:0:0"))
     year, month, mday = (p.try_cast("int") for p in _three_parts(F.substring_index(s, " ", 1), "-"))

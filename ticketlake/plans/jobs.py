@@ -792,11 +792,13 @@ def _export_frame(cleaned: C.Cleaned, dataset: str) -> DataFrame:
 
 
 def _write_csv(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.option("header", True).option("escape", '"').csv(path)
+    """A folder of headed CSV files, written in parallel. Outer spaces stay: they are often what a repair was about."""
+    writer = df.write.option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def _count_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).csv(path).agg(F.count("*").alias("rows_written"))
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).agg(F.count("*").alias("rows_written"))
 
 
 def clean_dry_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -815,7 +817,7 @@ def clean_dry_run(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
 
 def export_cleaned(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one headed CSV of clean rows per dataset; returns the agency file read back."""
+    """Write a folder of headed CSV files of clean rows per dataset; returns the agency rows read back."""
     out_dir = out_dir or scratch_path(spark, "clean-export")
     cleaned = dry_run_cleaning(spark, source_dir)
     for name, c in cleaned.items():

@@ -191,7 +191,7 @@ def search_tickets(ticket: DataFrame, query: str, limit: int = 30) -> DataFrame:
     for f in fields:
         c = F.col(f).ilike(pattern)
         cond = c if cond is None else cond | c
-    if q.isdigit():
+    if q.isascii() and q.isdigit() and int(q) < 2**63:
         cond = cond | (F.col("transaction_id") == F.lit(int(q)))
     return ticket.where(cond).orderBy(
         F.col("transaction_date").desc(), F.col("transaction_id").desc(), F.col("source_type").asc()

@@ -98,7 +98,7 @@ def _materialize(ctx: LoadContext, cleaned: C.Cleaned, batches: DataFrame) -> C.
 
 
 def _stage(ctx: LoadContext, table: str, rows: DataFrame, batches: DataFrame) -> None:
-    ctx.txn.append(table, rows.join(batches.select("source_file", "batch_id"), "source_file"), partition_by="batch_id")
+    ctx.txn.append(table, rows.join(batches.select("source_file", "batch_id"), "source_file"))
 
 
 def _scd2_changes(cleaned: C.Cleaned, batches: DataFrame, key: str, attrs: list[str]) -> DataFrame:
@@ -308,11 +308,10 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 def _write_logs(ctx: LoadContext) -> None:
     """Write the quarantine, the repair log and, last, the ledger rows of every batch."""
-    # Logs are a small share of the feeds: group each batch into one task before the partitioned write.
     if ctx.rejects:
-        ctx.txn.append("rejected_records", _union_all(ctx.rejects).repartition("batch_id"), partition_by="batch_id")
+        ctx.txn.append("rejected_records", _union_all(ctx.rejects))
     if ctx.repairs:
-        ctx.txn.append("repair_log", _union_all(ctx.repairs).repartition("batch_id"), partition_by="batch_id")
+        ctx.txn.append("repair_log", _union_all(ctx.repairs))
     if ctx.ledgers:
         ledger = _union_all(ctx.ledgers).withColumn("completed_at", F.localtimestamp())
         ctx.txn.append("ingestion_batches", ledger)

@@ -16,8 +16,10 @@ from ticketlake.functions.text import norm_text
 from ticketlake.sources.tables import bounded_broadcast, is_small
 
 # One CSV field: a quoted run (possibly unterminated, possibly followed by
-# stray text) or any text without a comma.
-_FIELD = r'"(?:[^"]|"")*"?[^,]*|[^,]*'
+# stray text) or any text without a comma. Possessive quantifiers keep very
+# long fields off the stack.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'"{_QUOTED}"?[^,]*+|[^,]*+'
 # Matched against the line with a comma in front, so every field match starts by consuming a comma.
 _FIELDS = r",(" + _FIELD + r")"
 BOM = "\ufeff"
@@ -26,7 +28,7 @@ BOM = "\ufeff"
 def split_csv_line(line: Column) -> Column:
     """array<string> of the line's fields; an empty line has none."""
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), F.lit(1))
-    quoted = r'^"((?:[^"]|"")*)"?(.*)$'
+    quoted = rf'^"({_QUOTED})"?(.*)$'
     values = F.transform(
         tokens,
         lambda t: F.when(

@@ -87,13 +87,13 @@ class FeedTables:
 def spread(df: DataFrame) -> DataFrame:
     """Repartition ``df`` to the default parallelism only if it has fewer partitions.
 
-    Rows are spread by delivered file, so per-batch outputs (staging, logs)
-    stay one file per batch and task.
+    Rows are dealt out evenly, whatever file they came in, so one large
+    delivery uses every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, "source_file") if "source_file" in df.columns else df.repartition(cores)
+    return df.repartition(cores)
 
 
 _SMALL = "_ticketlake_small"
