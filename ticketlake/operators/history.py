@@ -23,10 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-class HistoryError(ValueError):
-    """A change would not be later than the version it replaces."""
-
-
 def surrogate_key(*cols: Column | str) -> Column:
     """A stable 64-bit surrogate key from business columns (no global sort needed)."""
     return F.xxhash64(*cols)
@@ -97,6 +93,18 @@ def scd2_apply(current: DataFrame, changes: DataFrame, key: str, attrs: Sequence
     return kept.unionByName(new_rows, allowMissingColumns=True)
 
 
+def outdated_per_batch(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """(batch_id, rows_outdated): changes that ``scd2_apply`` leaves out because they came too late.
+
+    They differ from the key's current version but are dated no later than it.
+    """
+    stored = current.where("is_current").select(
+        key, F.col("record_hash").alias("_hash"), F.col("effective_from").alias("_from"))
+    late = changes.join(stored, key).where((F.col("effective_from") <= F.col("_from"))
+                                           & (F.col("record_hash") != F.col("_hash")))
+    return late.groupBy("batch_id").agg(F.count("*").alias("rows_outdated"))
+
+
 def upsert_latest(existing: DataFrame, incoming: DataFrame, key: str | Sequence[str],
                   order: Sequence[str] = ("batch_id", "source_row")) -> DataFrame:
     """Type 1 upsert of ordered batches: the latest row per key overwrites.

@@ -116,19 +116,3 @@ def run_chain(df: DataFrame, chain: Chain, stage=None) -> DataFrame:
     else:
         df = df.withColumn("repairs", F.array().cast(REPAIR_TYPE))
     return df.drop(*fail_cols)
-
-
-def valid_only(c: Column) -> Column:
-    """The value on clean rows, NULL on rejected ones."""
-    return F.when(F.col("reason").isNull(), c)
-
-
-def repair_rows(annotated: DataFrame, *lineage: str) -> DataFrame:
-    """One row per logged repair: lineage columns, field, old_value, new_value, reason."""
-    return annotated.select(*lineage, F.explode("repairs").alias("_r")).select(
-        *lineage,
-        F.col("_r.field").alias("field"),
-        F.col("_r.old_value").alias("old_value"),
-        F.col("_r.new_value").alias("new_value"),
-        F.col("_r.reason").alias("reason"),
-    )

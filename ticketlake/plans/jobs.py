@@ -38,12 +38,14 @@ from ticketlake.functions import (
 from ticketlake.operators.lookups import fix_by_key_and_value, fix_by_value, lookup, rules_for
 from ticketlake.operators.prefix_join import longest_prefix
 from ticketlake.plans import cleaning as C
+from ticketlake.plans import deliveries as D
 from ticketlake.plans import marts as M
 from ticketlake.plans import reports as R
 from ticketlake.plans import warehouse as W
 from ticketlake.session import materialize, scratch_path
 from ticketlake.sinks.store import WarehouseStore
 from ticketlake.sources.contract import source_contract as gate_files
+from ticketlake.sources.delivered_files import gate_deliveries, scan_records
 from ticketlake.sources.lines import wrapped_scan
 from ticketlake.sources.tables import FeedTables, keep_small, prove_small
 from ticketlake.streaming import status_stream as S
@@ -1003,3 +1005,62 @@ def warehouse_event_sink(spark: SparkSession, store: WarehouseStore,
         quarantine=quarantine,
         on_stored=commit,
     )
+
+
+# --------------------------------------------------------------------------- deliveries
+
+
+def _delivered(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds(spark, source_dir).raw("delivered_files")
+
+
+def csv_file_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record of the delivered files after their headers, fields as delivered."""
+    return scan_records(_delivered(spark, source_dir))
+
+
+def source_contract_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which delivered files may be loaded, and why the others may not."""
+    return gate_deliveries(_delivered(spark, source_dir))
+
+
+def _after_deliveries(spark: SparkSession, source_dir: str) -> tuple[WarehouseStore, DataFrame]:
+    """A copy of the built warehouse with the delivered files loaded, and the ledger rows of that load."""
+    def build() -> tuple[WarehouseStore, DataFrame]:
+        store = warehouse_for(spark, source_dir).fork(scratch_path(spark, "deliveries"))
+        return store, D.ingest_files(spark, store, source_dir, _delivered(spark, source_dir))
+    return _memo(spark, source_dir, "deliveries", build)
+
+
+def ingest_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivered files into the built warehouse; one row per file."""
+    _, ledger = _after_deliveries(spark, source_dir)
+    return ledger.select(F.col("source_filename").alias("source_file"), "dataset_name", "rows_received", "rows_loaded",
+                         "rows_rejected", "rows_outdated", "status")
+
+
+def reprocess_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets recovered from quarantine once the delivered files are loaded."""
+    store, _ = _after_deliveries(spark, source_dir)
+    return D.reprocess_rejected_sales(spark, store.fork(scratch_path(spark, "recovery")), feeds(spark, source_dir))
+
+
+def rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts before and after a warehouse with loaded deliveries is emptied and built from the feeds again."""
+    store, _ = _after_deliveries(spark, source_dir)
+    return D.rebuild(spark, store.fork(scratch_path(spark, "rebuild")), feeds(spark, source_dir))
+
+
+def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    read = _read(spark, source_dir)
+    return R.daily_sales(read("mart_passenger_ticket"), read("dim_date"))
+
+
+def airline_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    read = _read(spark, source_dir)
+    return R.airline_punctuality(read("flight_status_events"), read("dim_flight"), read("dim_airline"))
+
+
+def compensation_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    read = _read(spark, source_dir)
+    return R.compensation_contacts(read("mart_passenger_ticket"), read("dim_passenger"))

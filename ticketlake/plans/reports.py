@@ -258,3 +258,40 @@ def register_views(read: Reader) -> list[str]:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
+
+
+def daily_sales(ticket: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Tickets and sales of every calendar day, days without tickets included."""
+    sold = ticket.groupBy("date_key").agg(F.count("*").alias("ticket_count"), F.sum("total_amount").alias("total_sales"))
+    return calendar.join(sold, "date_key", "left").select(
+        "full_date", "date_key", "day_name", "day_of_week", "month", "month_name", "quarter", "half_year", "year",
+        "is_weekend", F.coalesce("ticket_count", F.lit(0)).alias("ticket_count"),
+        F.coalesce("total_sales", F.lit(0)).cast("decimal(22,2)").alias("total_sales"))
+
+
+def airline_punctuality(events: DataFrame, flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """On-time, delayed and cancelled events of each airline by month of the event.
+
+    Events are counted per flight and month before they meet their airline, so a busy flight is no heavy join key.
+    """
+    status = F.col("status")
+    delay = F.when(status == "DELAYED", F.col("delay_minutes"))
+    monthly = events.groupBy("flight_key", F.year("event_time").alias("year"), F.month("event_time").alias("month")).agg(
+        F.count("*").alias("event_count"), F.count_if(status == "ON_TIME").alias("on_time_count"),
+        F.count_if(status == "DELAYED").alias("delayed_count"), F.count_if(status == "CANCELLED").alias("cancelled_count"),
+        F.sum(delay).alias("delay"), F.count(delay).alias("delays"))
+    owner = flights.select("flight_key", "airline_sk").join(airlines.select("airline_sk", "airline_key"), "airline_sk")
+    counts = ("event_count", "on_time_count", "delayed_count", "cancelled_count")
+    total = monthly.join(owner, "flight_key").groupBy("airline_key", "year", "month").agg(
+        *(F.sum(c).alias(c) for c in counts), F.sum("delay").alias("delay"), F.sum("delays").alias("delays"))
+    return total.select("airline_key", "year", "month", *counts,
+                        (F.col("on_time_count") / F.col("event_count")).alias("on_time_share"),
+                        F.try_divide(F.col("delay").cast("double"), F.col("delays")).alias("average_delay"))
+
+
+def compensation_contacts(ticket: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Passengers with tickets eligible for compensation, with their current contact details."""
+    owed = ticket.where("is_eligible").groupBy("passenger_id").agg(
+        F.count("*").alias("eligible_tickets"), F.sum("total_amount").cast("decimal(22,2)").alias("eligible_sales"))
+    current = passengers.where("is_current").select("passenger_id", "full_name", "email", "loyalty_status")
+    return owed.join(current, "passenger_id").select(*current.columns, "eligible_tickets", "eligible_sales")

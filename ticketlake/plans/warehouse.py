@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from ticketlake.config import DEFAULT_THRESHOLD_MINUTES, CleaningOptions
 from ticketlake.functions import file_date
-from ticketlake.operators.history import append_first, loaded_per_batch, scd2_apply, surrogate_key, upsert_latest
+from ticketlake.operators.history import (
+    append_first,
+    loaded_per_batch,
+    outdated_per_batch,
+    scd2_apply,
+    surrogate_key,
+    upsert_latest,
+)
 from ticketlake.plans import cleaning as C
 from ticketlake.plans.marts import monthly_summary, ticket_mart
 from ticketlake.sinks.store import Transaction, WarehouseStore
@@ -30,6 +37,7 @@ from ticketlake.sources.tables import FeedTables, prove_small
 
 MASTER_PREFIX = "passengers_"
 UPDATE_PREFIX = "passenger_updates_"
+FACT_OF_CHANNEL = {"corporate_sales": "fact_corporate_sales", "agency_sales": "fact_agency_sales"}
 
 
 @dataclass
@@ -40,6 +48,8 @@ class LoadContext:
     options: CleaningOptions = field(default_factory=CleaningOptions)
     threshold: int = DEFAULT_THRESHOLD_MINUTES
     next_batch_id: int = 1
+    # File names by dataset, where they are known beforehand: a file without rows is a batch too.
+    delivered: dict[str, list[str]] = field(default_factory=dict)
     ledgers: list[DataFrame] = field(default_factory=list)
     rejects: list[DataFrame] = field(default_factory=list)
     repairs: list[DataFrame] = field(default_factory=list)
@@ -51,7 +61,7 @@ def _batches(ctx: LoadContext, files: DataFrame, dataset: str) -> DataFrame:
 
     Only the distinct file names come to the driver; they number the batches.
     """
-    names = sorted(r[0] for r in files.select("source_file").distinct().collect())
+    names = ctx.delivered.get(dataset) or sorted(r[0] for r in files.select("source_file").distinct().collect())
     rows = [(name, ctx.next_batch_id + i, dataset) for i, name in enumerate(names)]
     ctx.next_batch_id += len(names)
     df = ctx.spark.createDataFrame(rows, "source_file string, batch_id long, dataset_name string")
@@ -59,8 +69,11 @@ def _batches(ctx: LoadContext, files: DataFrame, dataset: str) -> DataFrame:
 
 
 def _record(ctx: LoadContext, dataset: str, cleaned: C.Cleaned, batches: DataFrame,
-            loaded: DataFrame | None) -> None:
-    """Queue the rejects, repairs and ledger rows of a load (written once, at the end)."""
+            loaded: DataFrame | None, outdated: DataFrame | None = None) -> None:
+    """Queue the rejects, repairs and ledger rows of a load (written once, at the end).
+
+    ``outdated`` counts, per batch, the changes that came too late to be applied.
+    """
     txn = ctx.txn
     now = F.lit(txn.started_at).cast("timestamp_ntz")
     ctx.rejects.append(cleaned.rejects().join(batches, "source_file").withColumn("created_at", now))
@@ -70,6 +83,10 @@ def _record(ctx: LoadContext, dataset: str, cleaned: C.Cleaned, batches: DataFra
         counts = counts.join(loaded, "batch_id", "left")
     else:
         counts = counts.withColumn("rows_loaded", F.lit(0))
+    if outdated is not None:
+        counts = counts.join(outdated, "batch_id", "left")
+    else:
+        counts = counts.withColumn("rows_outdated", F.lit(0))
     ledger = counts.select(
         "batch_id",
         "dataset_name",
@@ -79,11 +96,25 @@ def _record(ctx: LoadContext, dataset: str, cleaned: C.Cleaned, batches: DataFra
         F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
         F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"),
         F.coalesce("repairs_logged", F.lit(0)).alias("rows_repaired"),
+        F.coalesce("rows_outdated", F.lit(0)).alias("rows_outdated"),
         F.lit("COMPLETED").alias("status"),
     )
     ctx.ledgers.append(ledger)
 
 
+def ledger_rows(ctx: LoadContext, batches: list[tuple], status: str) -> DataFrame:
+    """Ledger rows for (batch_id, dataset_name, source_filename, rows_received, rows_loaded, rows_rejected)."""
+    layout = ("batch_id long, dataset_name string, source_filename string, rows_received long, rows_loaded long, "
+              "rows_rejected long")
+    return ctx.spark.createDataFrame(batches, layout).select(
+        "*",
+        F.lit(ctx.txn.started_at).cast("timestamp_ntz").alias("started_at"),
+        F.lit(0).cast("long").alias("rows_repaired"),
+        F.lit(0).cast("long").alias("rows_outdated"),
+        F.lit(status).alias("status"),
+    )
+
+
 def _stage_rules(ctx: LoadContext, name: str):
     """A ``stage`` hook that writes a feed's evaluated rules once, inside the transaction."""
     return lambda df: ctx.txn.work(f"{name}_rules", df)
@@ -148,10 +179,11 @@ def load_airlines(ctx: LoadContext) -> None:
     _stage(ctx, "stg_airlines", feed, batches)
     cleaned = _materialize(ctx, C.clean_airlines(feed, C.PER_FILE, ctx.options, _stage_rules(ctx, "airlines")), batches)
     changes = _scd2_changes(cleaned, batches, "airline_key", ["airline_name", "alliance"])
+    outdated = outdated_per_batch(ctx.txn.read("dim_airline"), changes, "airline_key")
     dim = scd2_apply(ctx.txn.read("dim_airline"), changes, "airline_key", ["airline_name", "alliance"], "airline_sk")
     ctx.txn.replace("dim_airline", dim)
     loaded = loaded_per_batch(ctx.txn.read("dim_airline"), batches, "batch_id")
-    _record(ctx, "airlines", cleaned, batches, loaded)
+    _record(ctx, "airlines", cleaned, batches, loaded, outdated)
 
 
 def load_airports(ctx: LoadContext) -> None:
@@ -170,10 +202,11 @@ def load_airports(ctx: LoadContext) -> None:
     )
     attrs = ["airport_name", "city", "country"]
     changes = _scd2_changes(cleaned, batches, "airport_key", attrs)
+    outdated = outdated_per_batch(ctx.txn.read("dim_airport"), changes, "airport_key")
     ctx.txn.replace("dim_airport", scd2_apply(ctx.txn.read("dim_airport"), changes, "airport_key", attrs,
                                               "airport_sk"))
     loaded = loaded_per_batch(ctx.txn.read("dim_airport"), batches, "batch_id")
-    _record(ctx, "airports", cleaned, batches, loaded)
+    _record(ctx, "airports", cleaned, batches, loaded, outdated)
 
 
 def load_passengers(ctx: LoadContext, updates: bool) -> None:
@@ -189,16 +222,18 @@ def load_passengers(ctx: LoadContext, updates: bool) -> None:
     cleaned = _materialize(ctx, C.Cleaned(dataset, cleaned.annotated, cleaned.values), batches)
     attrs = ["full_name", "email", "loyalty_status"]
     changes = _scd2_changes(cleaned, batches, "passenger_id", attrs)
+    outdated = outdated_per_batch(ctx.txn.read("dim_passenger"), changes, "passenger_id")
     ctx.txn.replace("dim_passenger", scd2_apply(ctx.txn.read("dim_passenger"), changes, "passenger_id", attrs,
                                                 "passenger_sk"))
     loaded = loaded_per_batch(ctx.txn.read("dim_passenger"), batches, "batch_id")
-    _record(ctx, dataset, cleaned, batches, loaded)
+    _record(ctx, dataset, cleaned, batches, loaded, outdated)
 
 
 # --------------------------------------------------------------------------- flights
 
 
-def _current(ctx: LoadContext, table: str, key: str, sk: str) -> DataFrame:
+def current_versions(ctx: LoadContext, table: str, key: str, sk: str) -> DataFrame:
+    """(key, surrogate key) of the current version of every member."""
     return ctx.txn.read(table).where(F.col("is_current")).select(key, sk)
 
 
@@ -206,8 +241,8 @@ def load_flights(ctx: LoadContext) -> None:
     feed = ctx.feeds.feed("flight_feed")
     batches = _batches(ctx, feed, "flights")
     _stage(ctx, "stg_flights", feed, batches)
-    airlines = prove_small(_current(ctx, "dim_airline", "airline_key", "airline_sk"))
-    airports = prove_small(_current(ctx, "dim_airport", "airport_key", "airport_sk"))
+    airlines = prove_small(current_versions(ctx, "dim_airline", "airline_key", "airline_sk"))
+    airports = prove_small(current_versions(ctx, "dim_airport", "airport_key", "airport_sk"))
     cleaned = _materialize(ctx, C.clean_flights(feed, airlines, airports, ctx.feeds.fix_rules, C.PER_FILE,
                                                  _stage_rules(ctx, "flights")), batches)
     incoming = (
@@ -236,7 +271,7 @@ def load_flights(ctx: LoadContext) -> None:
 
 def load_sales(ctx: LoadContext, channel: str) -> None:
     feed_name = "agency_ticket_feed" if channel == "agency_sales" else "corporate_ticket_feed"
-    fact = "fact_agency_sales" if channel == "agency_sales" else "fact_corporate_sales"
+    fact = FACT_OF_CHANNEL[channel]
     feed = ctx.feeds.feed(feed_name)
     batches = _batches(ctx, feed, channel)
     date_col = "transaction_date" if channel == "agency_sales" else "date_key"
@@ -247,7 +282,7 @@ def load_sales(ctx: LoadContext, channel: str) -> None:
         F.col(date_col).alias("transaction_date"), F.col(pass_col).alias("passenger_id"),
         F.col(flight_col).alias("flight_key"), "ticket_price", "taxes", "baggage_fees", "total_amount",
     ), batches)
-    passengers = _current(ctx, "dim_passenger", "passenger_id", "passenger_sk")
+    passengers = current_versions(ctx, "dim_passenger", "passenger_id", "passenger_sk")
     flights = ctx.txn.read("dim_flight").select("flight_key", "flight_sk")
     cleaned = _materialize(
         ctx, C.clean_sales(feed, channel, passengers, flights, ctx.feeds.fix_rules, C.PER_FILE, ctx.options,
@@ -306,7 +341,7 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _write_logs(ctx: LoadContext) -> None:
+def write_logs(ctx: LoadContext) -> None:
     """Write the quarantine, the repair log and, last, the ledger rows of every batch."""
     if ctx.rejects:
         ctx.txn.append("rejected_records", _union_all(ctx.rejects))
@@ -333,29 +368,38 @@ BOOTSTRAP_ORDER = tuple(STEPS)
 
 def run_load(spark: SparkSession, store: WarehouseStore, feeds: FeedTables, steps=BOOTSTRAP_ORDER,
              reset: bool = False, refresh: bool = True, options: CleaningOptions = CleaningOptions(),
-             threshold: int = DEFAULT_THRESHOLD_MINUTES, record_failure: bool = True) -> DataFrame:
+             threshold: int = DEFAULT_THRESHOLD_MINUTES, record_failure: bool = True,
+             delivered: dict[str, list[str]] | None = None,
+             refused: list[tuple[str, str | None]] | None = None) -> DataFrame:
     """Run load steps in order inside one transaction and commit; returns the new ledger rows.
 
     Nothing becomes visible unless every step succeeds. After a failure the
     store records one ``FAILED`` ledger row per file of the failing run and
-    re-raises; no table changes.
+    re-raises; no table changes. ``delivered`` names the files of each step
+    where they are known beforehand. ``refused`` files (name, dataset) only get
+    a ``FAILED`` ledger row.
     """
     txn = store.begin()
     if reset:
         txn.reset()
     previous = txn.read("ingestion_batches").agg(F.max("batch_id")).first()[0] or 0
-    ctx = LoadContext(spark, feeds, txn, options, threshold, next_batch_id=previous + 1)
+    ctx = LoadContext(spark, feeds, txn, options, threshold, next_batch_id=previous + 1,
+                      delivered=delivered or {})
     try:
         for name in steps:
             STEPS[name](ctx)
         if refresh:
             refresh_marts(ctx)
+        if refused:
+            rows = [(ctx.next_batch_id + i, dataset, name, 0, 0, 0) for i, (name, dataset) in enumerate(refused)]
+            ctx.next_batch_id += len(rows)
+            ctx.ledgers.append(ledger_rows(ctx, rows, "FAILED"))
         new_ids = (previous + 1, ctx.next_batch_id - 1)
-        _write_logs(ctx)
+        write_logs(ctx)
         txn.commit()
     except Exception:
         if record_failure:
-            _record_failure(spark, store, feeds, steps, previous)
+            _record_failure(spark, store, feeds, steps, previous, delivered or {})
         raise
     return store.read("ingestion_batches").where(F.col("batch_id").between(*new_ids))
 
@@ -372,7 +416,7 @@ FEED_OF_STEP = {
 }
 
 
-def _record_failure(spark, store, feeds, steps, previous) -> None:
+def _record_failure(spark, store, feeds, steps, previous, delivered) -> None:
     txn = store.begin()
     rows, next_id = [], previous + 1
     for step in steps:
@@ -383,7 +427,7 @@ def _record_failure(spark, store, feeds, steps, previous) -> None:
             files = feeds.raw(table)
             if prefix:
                 files = files.where(F.col("source_file").startswith(prefix))
-            names = sorted(r[0] for r in files.select("source_file").distinct().collect())
+            names = delivered.get(step) or sorted(r[0] for r in files.select("source_file").distinct().collect())
         except Exception:  # the delivery itself is unreadable: one row for the whole feed
             names = [table]
         for name in names:

@@ -57,6 +57,7 @@ TABLES: dict[str, StructType] = {
         ("rows_loaded", LongType()),
         ("rows_rejected", LongType()),
         ("rows_repaired", LongType()),
+        ("rows_outdated", LongType()),
         ("status", StringType()),
     ),
     "rejected_records": _s(

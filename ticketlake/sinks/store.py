@@ -120,7 +120,7 @@ class Transaction:
 
     def reset(self) -> None:
         """Empty every table (the old snapshots stay on disk, unreferenced)."""
-        self.tables = {}
+        self.tables = {table: [] for table in TABLES}
 
     def work(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise an intermediate result below the transaction and read it back.
