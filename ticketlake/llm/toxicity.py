@@ -12,7 +12,6 @@ n-gram's embedding can be folded into one number before the model is sent out.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +28,8 @@ from ticketlake.llm.text_arrays import BASE, BASE_INVERSE, IS_SPACE, LOWER, chun
 GRAM_SIZES = (3, 4, 5)
 TABLE_BITS = 17
 DIMENSIONS = 2
+#: Words whose n-grams are handled at a time while fitting.
+WORD_SLICE = 20_000
 
 
 def word_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
@@ -85,6 +86,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums / np.maximum(counts, 1) + self.bias, -50, 50)))
 
 
+def gram_slices(words: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each slice of ``words``: the slice, its n-grams (word in the slice, table cell), and 1 / n-grams of each word."""
+    for first in range(0, max(len(words), 1), WORD_SLICE):
+        some = words[first : first + WORD_SLICE]
+        _, _, grams = word_grams(np.frombuffer(b" " + b" ".join(some) + b" ", dtype=np.uint8))
+        owner, cell = (np.concatenate(x).astype(np.int32) for x in zip(*grams, strict=True))
+        yield slice(first, first + len(some)), owner, cell, 1 / np.bincount(owner, minlength=len(some))
+
+
 def fit(sample: list[tuple[bytes, int]], epochs: int = 50, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """Train embeddings and softmax together on (text, label) pairs, by full-batch Adam.
 
@@ -93,14 +103,22 @@ def fit(sample: list[tuple[bytes, int]], epochs: int = 50, rate: float = 0.1, de
     labels = np.array([label for _, label in sample])
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << TABLE_BITS), -1.0)
-    bags = [Counter(text.lower().split()) for text, _ in sample]
-    words = {word: i for i, word in enumerate(dict.fromkeys(w for bag in bags for w in bag))}
-    _, _, grams = word_grams(np.frombuffer(b" " + b" ".join(words) + b" ", dtype=np.uint8))
-    owner, cell = (np.concatenate(x) for x in zip(*grams, strict=True))
-    share = 1 / np.bincount(owner, minlength=len(words))
-    text = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
-    word = np.fromiter((words[w] for bag in bags for w in bag), dtype=np.int64, count=len(text))
-    part = np.fromiter((n / bag.total() for bag in bags for n in bag.values()), dtype=np.float64, count=len(text))
+    words: dict[bytes, int] = {}
+    bags = []
+    for content, _ in sample:
+        # Word numbers and their counts take far less memory than the words themselves.
+        numbers = np.array([words.setdefault(w, len(words)) for w in content.lower().split()], dtype=np.int32)
+        bags.append(np.unique(numbers, return_counts=True))
+    slices = list(gram_slices(list(words)))
+    text = np.repeat(np.arange(len(bags)), [len(numbers) for numbers, _ in bags])
+    word = np.concatenate([numbers for numbers, _ in bags])
+    part = np.concatenate([counts / max(counts.sum(), 1) for _, counts in bags])
+
+    def word_values(row: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(owner, row[cell], len(share)) * share for _, owner, cell, share in slices])
+
+    def cell_slopes(of_words: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(cell, (of_words[some] * share)[owner], 1 << TABLE_BITS) for some, owner, cell, share in slices)
 
     random = np.random.default_rng(7)
     # Embeddings start at zero, so n-grams that the sample lacks say nothing about a text.
@@ -108,7 +126,7 @@ def fit(sample: list[tuple[bytes, int]], epochs: int = 50, rate: float = 0.1, de
     softmax, bias = random.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
     state = [[np.zeros_like(x), np.zeros_like(x)] for x in (embeddings, softmax, bias)]
     for step in range(1, epochs + 1):
-        vectors = np.stack([np.bincount(text, part * (np.bincount(owner, row[cell], len(words)) * share)[word], len(bags)) for row in embeddings], axis=1)
+        vectors = np.stack([np.bincount(text, part * word_values(row)[word], len(bags)) for row in embeddings], axis=1)
         # A toxic text has few toxic words, so means are small; the factor brings them to the softmax's range.
         logits = 10 * vectors @ softmax + bias
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -116,7 +134,7 @@ def fit(sample: list[tuple[bytes, int]], epochs: int = 50, rate: float = 0.1, de
         error = (chance - np.eye(2)[labels]) / len(labels)
         back = 10 * error @ softmax.T
         slopes = [
-            np.stack([np.bincount(cell, (np.bincount(word, part * column[text], len(words)) * share)[owner], embeddings.shape[1]) for column in back.T]) + decay * embeddings,
+            np.stack([cell_slopes(np.bincount(word, part * column[text], len(words))) for column in back.T]) + decay * embeddings,
             10 * vectors.T @ error + decay * softmax,
             error.sum(axis=0),
         ]
