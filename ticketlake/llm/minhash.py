@@ -125,8 +125,11 @@ def star_pairs(members: DataFrame, ranks: list[Column]) -> DataFrame:
     """
     least = [F.min(F.struct(rank.alias("rank"), "node", "component")).alias(f"hub{i}") for i, rank in enumerate(ranks)]
     stars = members.groupBy("bucket").agg(*least).select("bucket", F.array_distinct(F.array(*(F.struct(f"hub{i}.node", f"hub{i}.component") for i in range(len(ranks))))).alias("hubs"))
-    pairs = members.join(stars, "bucket").select("node", "component", F.explode("hubs").alias("hub")).filter("component > hub.component")
-    return pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+    # The buckets of a node mostly share their hubs, so they merge to one list before it is expanded. Its length is bounded by bands times ranks.
+    smaller = F.transform(F.filter("hubs", lambda hub: hub["component"] < F.col("component")), lambda hub: hub["node"])
+    met = members.join(stars, "bucket").select("node", smaller.alias("hubs")).filter(F.size("hubs") > 0)
+    pairs = met.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs")).select("node", F.explode("hubs").alias("hub"))
+    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
 
 
 def plausible(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
