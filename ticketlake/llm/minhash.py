@@ -117,38 +117,36 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(shared.select("bucket"), "bucket").select("node", "bucket")
 
 
-def star_pairs(members: DataFrame, ranks: list[Column]) -> DataFrame:
-    """Distinct (a, b), a < b, linking the members (node, bucket, component) of each bucket to its hubs.
-
-    The smallest node under each rank is a hub. A member is linked to hubs of smaller components only: a
-    large component almost always has the smaller id, so one straggler is compared with it and not the reverse.
-    """
-    least = [F.min(F.struct(rank.alias("rank"), "node", "component")).alias(f"hub{i}") for i, rank in enumerate(ranks)]
-    stars = members.groupBy("bucket").agg(*least).select("bucket", F.array_distinct(F.array(*(F.struct(f"hub{i}.node", f"hub{i}.component") for i in range(len(ranks))))).alias("hubs"))
-    # The buckets of a node mostly share their hubs, so they merge to one list before it is expanded. Its length is bounded by bands times ranks.
-    smaller = F.transform(F.filter("hubs", lambda hub: hub["component"] < F.col("component")), lambda hub: hub["node"])
-    met = members.join(stars, "bucket").select("node", smaller.alias("hubs")).filter(F.size("hubs") > 0)
-    pairs = met.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs")).select("node", F.explode("hubs").alias("hub"))
-    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-
-
-def plausible(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose set sizes and sketches allow the similarity, with both sizes."""
-    for side in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
-    differ = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(BINS // 64)), F.lit(0))
+def alike(one: Column, other: Column, similarity: float) -> Column:
+    """Whether the set sizes and sketches of two nodes (structs of n_shingles and sketch) allow the similarity."""
+    differ = sum((F.bit_count(one["sketch"][i].bitwiseXOR(other["sketch"][i])) for i in range(BINS // 64)), F.lit(0))
     # Bits of bins that disagree are equal half of the time. Small sets fill few bins, so their estimate is coarser.
     expected = (1 - similarity) / 2
-    smaller = F.least("n_a", "n_b")
+    smaller, larger = F.least(one["n_shingles"], other["n_shingles"]), F.greatest(one["n_shingles"], other["n_shingles"])
     bins = BINS * (1 - F.exp(-smaller / BINS))
     allowed = BINS * (expected + 4.5 * F.sqrt(expected * (1 - expected) / bins))
-    fits = smaller >= F.greatest("n_a", "n_b") * F.lit(similarity - 1e-9)
-    return pairs.filter(fits & (differ <= allowed)).select("a", "b", "n_a", "n_b")
+    return (smaller >= larger * F.lit(similarity - 1e-9)) & (differ <= allowed)
+
+
+def star_pairs(members: DataFrame, ranks: list[Column], similarity: float) -> DataFrame:
+    """Distinct pairs (a: node, b: hub, n_a, n_b) worth comparing, from members (bucket, component, traits).
+
+    ``traits`` holds node, n_shingles and sketch. The smallest node of a bucket under each rank is a hub. A node is
+    paired with hubs of smaller components only: a large component almost always has the smaller id, so one straggler
+    is compared with it and not the reverse. The buckets of a node mostly share their hubs, so its hubs are merged
+    before they become rows; their number is bounded by bands times ranks.
+    """
+    least = [F.min(F.struct(rank.alias("rank"), "traits", "component")).alias(f"hub{i}") for i, rank in enumerate(ranks)]
+    stars = members.groupBy("bucket").agg(*least).select("bucket", F.array_distinct(F.array(*(F.struct(f"hub{i}.traits", f"hub{i}.component") for i in range(len(ranks))))).alias("hubs"))
+    near = F.filter("hubs", lambda hub: (hub["component"] < F.col("component")) & alike(hub["traits"], F.col("traits"), similarity))
+    hubs = F.transform(near, lambda hub: F.struct(hub["traits"]["node"].alias("b"), hub["traits"]["n_shingles"].alias("n_b")))
+    met = members.join(stars, "bucket").select(F.col("traits.node").alias("a"), F.col("traits.n_shingles").alias("n_a"), hubs.alias("hubs")).filter(F.size("hubs") > 0)
+    return met.groupBy("a", "n_a").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs")).select("a", "n_a", F.inline("hubs"))
 
 
 def confirmed(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity; only texts named in a pair are hashed again."""
-    pairs = materialize(spark, plausible(pairs, nodes, similarity), "candidates")
+    pairs = materialize(spark, pairs, "candidates")
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = ends.join(nodes, "node").select("row_key").distinct()
     sets = with_sets(docs.join(wanted, "row_key", "left_semi"), "text", shingle_words).groupBy("node").agg(F.any_value("hashes").alias("hashes"))
@@ -174,15 +172,17 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
     nodes = materialize(spark, nodes, "nodes")
 
     members = materialize(spark, shared_buckets(nodes), "buckets")
-    pairs = star_pairs(members.withColumn("component", F.col("node")), [F.col("node")])
-    links = confirmed(spark, docs, nodes, pairs, shingle_words, similarity)
+    traits = nodes.select("node", F.struct("node", "n_shingles", "sketch").alias("traits"))
+    first = members.join(traits, "node").select("bucket", F.col("node").alias("component"), "traits")
+    links = confirmed(spark, docs, nodes, star_pairs(first, [F.col("traits.node")], similarity), shingle_words, similarity)
     components = connected_components(spark, links)
 
     # A text can lie just below the threshold from every hub yet reach another member: such buckets get fresh hubs.
-    placed = members.join(components, "node", "left").select("node", "bucket", F.coalesce("component", "node").alias("component"))
+    labelled = traits.join(components, "node", "left").select("node", "traits", F.coalesce("component", "node").alias("component"))
+    placed = members.join(labelled, "node").select("bucket", "component", "traits")
     split = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("first"), F.max("component").alias("last")).filter((F.col("size") > 2) & (F.col("first") != F.col("last")))
-    fresh = [F.xxhash64("node", F.lit(i)) for i in range(LATE_HUBS)]
-    late = confirmed(spark, docs, nodes, star_pairs(placed.join(split, "bucket", "left_semi"), fresh), shingle_words, similarity)
+    fresh = [F.xxhash64("traits.node", F.lit(i)) for i in range(LATE_HUBS)]
+    late = confirmed(spark, docs, nodes, star_pairs(placed.join(split, "bucket", "left_semi"), fresh, similarity), shingle_words, similarity)
     if not late.isEmpty():
         components = connected_components(spark, links.union(late))
 
