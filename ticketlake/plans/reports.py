@@ -127,7 +127,11 @@ def mart_reconciliation(read: Reader) -> DataFrame:
 
 
 def integrity_audit(read: Reader) -> DataFrame:
-    """Violation counts: orphans, duplicate ids, duplicate versions, keys without one current row."""
+    """Violation counts: orphans, duplicate ids, duplicate versions, keys without one current row.
+
+    ``duplicate_version`` also counts surrogate keys that different versions or flights share. Surrogate keys
+    are hashes, and a shared one would repeat every ticket that refers to it.
+    """
     checks: list[DataFrame] = []
 
     def count(name: str, df: DataFrame) -> None:
@@ -147,10 +151,18 @@ def integrity_audit(read: Reader) -> DataFrame:
     count("orphan_flight_airport", orphan_airport)
     count("duplicate_transaction_id",
           facts.groupBy("t", "transaction_id").count().where(F.col("count") > 1))
-    versions = _union([read(t).select(F.col(k).alias("k"), "effective_from", "is_current", F.lit(t).alias("t"))
-                       for t, k in (("dim_airline", "airline_key"), ("dim_airport", "airport_key"),
-                                    ("dim_passenger", "passenger_id"))])
-    count("duplicate_version", versions.groupBy("t", "k", "effective_from").count().where(F.col("count") > 1))
+    versions = _union([read(t).select(F.col(k).alias("k"), F.col(sk).alias("sk"), "effective_from", "is_current",
+                                      F.lit(t).alias("t"))
+                       for t, k, sk in (("dim_airline", "airline_key", "airline_sk"),
+                                        ("dim_airport", "airport_key", "airport_sk"),
+                                        ("dim_passenger", "passenger_id", "passenger_sk"))])
+    repeated = versions.groupBy("t", "k", "effective_from").count().where(F.col("count") > 1).select("t")
+    members = versions.select("t", "sk", F.struct("k", "effective_from").alias("member")).unionByName(flights.select(
+        F.lit("dim_flight").alias("t"), F.col("flight_sk").alias("sk"),
+        F.struct(F.col("flight_key").alias("k"), F.lit(None).cast(versions.schema["effective_from"].dataType).alias("effective_from")).alias("member")))
+    shared = members.groupBy("t", "sk").agg(F.min("member").alias("first"), F.max("member").alias("last")).where(
+        ~F.col("first").eqNullSafe(F.col("last"))).select("t")
+    count("duplicate_version", repeated.unionByName(shared))
     count("keys_without_one_current",
           versions.groupBy("t", "k").agg(F.count_if("is_current").alias("c")).where(F.col("c") != 1))
     return _union(checks)
