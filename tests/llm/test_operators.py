@@ -62,6 +62,33 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), expected[i]) for i in expected}
 
 
+def test_near_duplicates_of_a_single_member_of_a_large_group(spark):
+    # Each of the last 20 texts reaches 0.8 with one text of the group only: (100 - 11) / (100 + 11) words.
+    group = [{f"b{w}" for w in range(100) if w != i % 100} | {f"own{i}"} for i in range(300)]
+    texts = [" ".join(sorted(words)) for words in group]
+    for i in range(20):
+        changed = [f"b{(i + 1 + w) % 100}" for w in range(11)]
+        texts.append(" ".join(sorted(group[i] - set(changed) | {f"{w}of{i}" for w in changed})))
+    found = minhash.near_duplicate_groups(spark, documents(spark, texts), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(320), 0)
+
+
+@pytest.mark.parametrize("block", [1000, 7])
+def test_every_pair_of_a_split_bucket_is_compared(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    draw = random.Random(4)
+    texts = [" ".join(f"w{w}" for w in range(60) if draw.random() < 0.87) for _ in range(60)]
+    docs = documents(spark, texts).select("doc_id", "text", F.col("doc_id").alias("row_key"))
+    signed = minhash.with_signatures(docs, "text", 1)
+    number = {r.node: r.row_key for r in signed.collect()}
+    placed = signed.select("node", "n_shingles", F.lit(1).alias("bucket"), F.when(F.col("row_key") < 25, 0).otherwise(F.col("row_key")).cast("long").alias("component"))
+    late = minhash.links_across(spark, docs, signed, placed, 1, 0.8).collect()
+    sets = [set(t.split()) for t in texts]
+    links = [(a, b) for a, b in combinations(range(60), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    known = [(0, i) for i in range(25)]
+    assert smallest_reachable(range(60), known + [(number[r.a], number[r.b]) for r in late]) == smallest_reachable(range(60), known + links)
+
+
 def test_dropping_near_duplicates_keeps_one_row_of_each_group(spark):
     text = sentences(5, 80)
     docs = documents(spark, [text, text, sentences(6, 80), None, ""]).union(documents(spark, [text])).withColumn("row_key", F.lit(1))

@@ -8,9 +8,11 @@
 3. Bins are read in bands; nodes that agree on a whole band share a bucket. Each
    bucket links its members to one hub only (a star), never to each other,
    so the number of candidate pairs grows with the nodes, not with the square
-   of a bucket. Buckets that still hold several components get fresh hubs once.
-4. Candidates are confirmed on their full shingle sets, and confirmed links are
-   contracted to connected components.
+   of a bucket. Candidates are confirmed on their full shingle sets, and
+   confirmed links are contracted to connected components.
+4. Buckets that still hold several components are compared in full across these,
+   in pairs of bounded blocks, so every pair that shares a bucket is either
+   compared or known to be connected.
 
 At similarity 0.8 a pair shares at least one of the 48 bands with a probability
 above 0.999. Node ids are 64-bit set fingerprints.
@@ -31,8 +33,8 @@ from ticketlake.llm.text_arrays import mix64, shingle_sets
 from ticketlake.session import materialize
 
 BINS, BAND_ROWS = 256, 8
-#: Fresh hubs of a bucket that still holds several components after its first star.
-LATE_HUBS = 24
+#: Nodes, and hashes of their sets, that a block of a large bucket holds on average at most.
+BLOCK, BLOCK_HASHES = 1000, 1_000_000
 
 _BIN = np.arange(BINS, dtype=np.uint64)
 #: The bins of each band: all of them in order, then half of them dealt anew.
@@ -128,35 +130,97 @@ def alike(one: Column, other: Column, similarity: float) -> Column:
     return (smaller >= larger * F.lit(similarity - 1e-9)) & (differ <= allowed)
 
 
-def star_pairs(members: DataFrame, ranks: list[Column], similarity: float) -> DataFrame:
-    """Distinct pairs (a: node, b: hub, n_a, n_b) worth comparing, from members (bucket, component, traits).
+def star_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (a: node, b: hub, n_a, n_b) worth comparing, from members (bucket, traits).
 
-    ``traits`` holds node, n_shingles and sketch. The smallest node of a bucket under each rank is a hub. A node is
-    paired with hubs of smaller components only: a large component almost always has the smaller id, so one straggler
-    is compared with it and not the reverse. The buckets of a node mostly share their hubs, so its hubs are merged
-    before they become rows; their number is bounded by bands times ranks.
+    ``traits`` holds node, n_shingles and sketch. The smallest node of a bucket is its hub. The buckets of a node mostly
+    share their hub, so its hubs are merged before they become rows; their number is bounded by that of the bands.
     """
-    least = [F.min(F.struct(rank.alias("rank"), "traits", "component")).alias(f"hub{i}") for i, rank in enumerate(ranks)]
-    stars = members.groupBy("bucket").agg(*least).select("bucket", F.array_distinct(F.array(*(F.struct(f"hub{i}.traits", f"hub{i}.component") for i in range(len(ranks))))).alias("hubs"))
-    near = F.filter("hubs", lambda hub: (hub["component"] < F.col("component")) & alike(hub["traits"], F.col("traits"), similarity))
-    hubs = F.transform(near, lambda hub: F.struct(hub["traits"]["node"].alias("b"), hub["traits"]["n_shingles"].alias("n_b")))
-    met = members.join(stars, "bucket").select(F.col("traits.node").alias("a"), F.col("traits.n_shingles").alias("n_a"), hubs.alias("hubs")).filter(F.size("hubs") > 0)
-    return met.groupBy("a", "n_a").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs")).select("a", "n_a", F.inline("hubs"))
+    stars = members.groupBy("bucket").agg(F.min("traits").alias("hub"))
+    worth = (F.col("hub.node") < F.col("traits.node")) & alike(F.col("hub"), F.col("traits"), similarity)
+    hub = F.when(worth, F.struct(F.col("hub.node").alias("b"), F.col("hub.n_shingles").alias("n_b")))
+    met = members.join(stars, "bucket").select(F.col("traits.node").alias("a"), F.col("traits.n_shingles").alias("n_a"), hub.alias("hub"))
+    return met.groupBy("a", "n_a").agg(F.collect_set("hub").alias("hubs")).select("a", "n_a", F.inline("hubs"))
+
+
+def sets_of(spark: SparkSession, docs: DataFrame, nodes: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, hashes) of the ``wanted`` nodes; only their texts are hashed again."""
+    rows = wanted.join(nodes, "node").select("row_key").distinct()
+    sets = with_sets(docs.join(rows, "row_key", "left_semi"), "text", shingle_words).groupBy("node").agg(F.any_value("hashes").alias("hashes"))
+    return materialize(spark, sets, "shingle-sets")
 
 
 def confirmed(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity; only texts named in a pair are hashed again."""
+    """The pairs (a, b) whose full shingle sets reach the similarity."""
     pairs = materialize(spark, pairs, "candidates")
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = ends.join(nodes, "node").select("row_key").distinct()
-    sets = with_sets(docs.join(wanted, "row_key", "left_semi"), "text", shingle_words).groupBy("node").agg(F.any_value("hashes").alias("hashes"))
-    sets = materialize(spark, sets, "shingle-sets")
+    sets = sets_of(spark, docs, nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), shingle_words)
     both = pairs.join(sets.withColumnsRenamed({"node": "a", "hashes": "hashes_a"}), "a").join(sets.withColumnsRenamed({"node": "b", "hashes": "hashes_b"}), "b")
     shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
     links = both.filter(100 * shared >= round(similarity * 100) * (F.col("n_a") + F.col("n_b") - shared))
     return materialize(spark, links.select("a", "b"), "confirmed")
 
 
+def joining_links(component: np.ndarray, sets: list[np.ndarray], second: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that join the components of some nodes as all their links would, at most one for each component.
+
+    Nodes marked in ``second`` are compared with all others; the rest are not compared with each other.
+    """
+    _, group = np.unique(component, return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(distinct), dtype=bool)
+    # Of two nodes in different components, one at least is outside the largest.
+    outside = group != np.bincount(group).argmax() if second.all() else second
+    links = []
+    for node in np.flatnonzero(outside):
+        if (group == group[node]).all():
+            continue
+        own = places[starts[node] : starts[node] + sizes[node]]
+        marked[own] = True
+        shared = np.add.reduceat(marked[places], starts, dtype=np.int64)
+        marked[own] = False
+        near = 100 * shared >= round(similarity * 100) * (sizes + sizes[node] - shared)
+        for other in np.flatnonzero(near & (group != group[node])):
+            if group[other] != group[node]:
+                links.append((int(node), int(other)))
+                group[group == group[other]] = group[node]
+    return links
+
+
+def links_across(spark: SparkSession, docs: DataFrame, nodes: DataFrame, placed: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join what is connected within each bucket of ``placed`` (bucket, node, component, n_shingles).
+
+    Large buckets are cut into blocks, those of the largest component apart from the others. Each block meets every
+    other, but blocks of the largest component do not meet each other.
+    """
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("hashes"))
+    largest = F.max(F.struct("size", "hashes", "component"))
+    split = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("size").alias("size"), F.sum("hashes").alias("hashes"), largest.alias("largest")).filter("parts > 1 and size > 2")
+    blocks = lambda size, hashes: F.ceil(F.greatest(size / BLOCK, hashes / BLOCK_HASHES))
+    large = blocks(F.col("size"), F.col("hashes")) > 1
+    split = split.select("bucket", F.when(large, F.col("largest.component")).alias("main"), F.when(large, blocks(F.col("largest.size"), F.col("largest.hashes"))).otherwise(0).alias("mains"), F.when(large, blocks(F.col("size") - F.col("largest.size"), F.col("hashes") - F.col("largest.hashes"))).otherwise(1).alias("others"))
+    members = materialize(spark, placed.join(split, "bucket"), "split-buckets")
+
+    in_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    drawn = F.xxhash64("node", F.lit(1))
+    block = F.when(in_main, F.pmod(drawn, F.greatest("mains", F.lit(1)))).otherwise(F.col("mains") + F.pmod(drawn, "others"))
+    met = F.sequence(F.when(in_main, F.col("mains")).otherwise(0), F.col("mains") + F.col("others") - 1)
+    pairs = F.transform(met, lambda other: F.struct(F.least("block", other).alias("left"), F.greatest("block", other).alias("right")))
+    meetings = members.withColumn("block", block).select("bucket", "node", "component", "block", F.inline(pairs))
+    sets = sets_of(spark, docs, nodes, members.select("node").distinct(), shingle_words)
+
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        node, component, block = (rows.column(c).to_numpy() for c in ("node", "component", "block"))
+        hashes = rows.column("hashes").to_numpy()
+        links = joining_links(component, list(hashes), block == key[2].as_py(), similarity)
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": node[a], "b": node[b]})
+
+    return materialize(spark, meetings.join(sets, "node").groupBy("bucket", "left", "right").applyInArrow(compare, "a long, b long"), "confirmed")
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, row_key, n_shingles, node and component_id.
 
@@ -173,16 +237,12 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
 
     members = materialize(spark, shared_buckets(nodes), "buckets")
     traits = nodes.select("node", F.struct("node", "n_shingles", "sketch").alias("traits"))
-    first = members.join(traits, "node").select("bucket", F.col("node").alias("component"), "traits")
-    links = confirmed(spark, docs, nodes, star_pairs(first, [F.col("traits.node")], similarity), shingle_words, similarity)
+    links = confirmed(spark, docs, nodes, star_pairs(members.join(traits, "node").select("bucket", "traits"), similarity), shingle_words, similarity)
     components = connected_components(spark, links)
 
-    # A text can lie just below the threshold from every hub yet reach another member: such buckets get fresh hubs.
-    labelled = traits.join(components, "node", "left").select("node", "traits", F.coalesce("component", "node").alias("component"))
-    placed = members.join(labelled, "node").select("bucket", "component", "traits")
-    split = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("first"), F.max("component").alias("last")).filter((F.col("size") > 2) & (F.col("first") != F.col("last")))
-    fresh = [F.xxhash64("traits.node", F.lit(i)) for i in range(LATE_HUBS)]
-    late = confirmed(spark, docs, nodes, star_pairs(placed.join(split, "bucket", "left_semi"), fresh, similarity), shingle_words, similarity)
+    # A text can lie just below the threshold from every hub yet reach another member of a bucket.
+    labelled = nodes.select("node", "n_shingles").join(components, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    late = links_across(spark, docs, nodes, members.join(labelled, "node"), shingle_words, similarity)
     if not late.isEmpty():
         components = connected_components(spark, links.union(late))
 
