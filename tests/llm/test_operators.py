@@ -124,6 +124,17 @@ def test_benchmark_passages_are_found_despite_edits_and_case(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passage_that_opens_a_text_is_found_without_an_early_letter():
+    item = "the river museum keeps seventeen painted boats below its old wooden bridge"
+    index = decontamination.PassageIndex.build([(7, item)])
+    texts = [sentences(1, 30), item[0] + item[2:] + " " + sentences(2, 30), item[3:]]
+    for some in (texts, texts[1:], texts[2:]):
+        found = {}
+        for _, _, data, bounds in decontamination.chunks(pa.array(some)):
+            found |= index.search(*decontamination.folded(data, bounds))
+        assert found == {(some.index(text), 7): edits for text, edits in zip(texts[1:], (1, 3), strict=True) if text in some}
+
+
 def test_banded_alignment_counts_edits():
     passage = np.frombuffer(b"the quick brown fox jumps", dtype=np.uint8)
     for region, edits in ((b"xx the quick brown fox jumps over", 0), (b"the quikc brown fox jumps", 2), (b"a thequick brown fix jumps", 2)):

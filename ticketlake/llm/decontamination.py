@@ -140,6 +140,8 @@ class PassageIndex:
                 continue
             begin = start - budget
             region = data[max(begin, bounds[text]) : min(start + 16 + int(self.lengths[number]) + budget, bounds[text + 1])]
+            # The band may begin before the text does. No folded text holds a zero, so the padding matches nothing.
+            region = np.concatenate([np.zeros(max(int(bounds[text]) - begin, 0), dtype=region.dtype), region])
             letters = self.letters[self.starts[number] : self.starts[number] + self.lengths[number]]
             edits = aligned_edits(letters, region, 16 + 2 * budget)
             if edits <= budget:
