@@ -244,6 +244,15 @@ def test_main_text_without_the_page_around_it(spark):
     assert found[100] == "" and len(found) == 14
 
 
+@pytest.mark.parametrize("pages", [4, 5, 12])
+def test_articles_keep_shared_headings_and_lists_of_links(pages):
+    wrapper = []
+    for i in range(pages):
+        page = html_text.page_wrapper(f"<p>Site</p><article><h1>Title {i}</h1><h2>Summary</h2><p>Text {i}</p><ul><li><a href=/{i}>Source {i}</a></ul></article>")
+        wrapper = html_text.align(wrapper, page) if i else page
+    assert html_text.content_paths(wrapper) == ["article h1", "article h2", "article p", "article ul li"]
+
+
 def test_archives_round_trip(spark, tmp_root):
     big = "é" * 800
     rows = [(1, "http://x.example/a b", big), (2, None, big), (3, "u", "small"), (4, "u", "small"), (5, "u", None), (None, "u", big)]

@@ -55,7 +55,7 @@ SIDE_NAMES = frozenset(
 )
 #: These name the head of a page outside an article, and the headline within one.
 HEADS = frozenset({"header", "banner", "masthead"})
-#: Pages a host must have before text that never changes counts as part of its template.
+#: Pages a host must have before text outside an article that never changes counts as part of its template.
 ENOUGH_PAGES = 5
 
 
@@ -175,7 +175,8 @@ def content_paths(wrapper: list[Slot]) -> list[str]:
             within = within or tag in ARTICLE
             side = side or tag in SIDE_ELEMENTS or bool(set(marks) - HEADS) or (not within and (tag in HEADS or bool(marks)))
         fixed = changing and pages >= ENOUGH_PAGES and slot.pages >= ENOUGH_PAGES and slot.least == slot.most
-        if not side and not fixed and 2 * slot.link_characters <= slot.characters:
+        # What an article holds is its own, also a heading that all articles share or a list of links.
+        if not side and (within or (not fixed and 2 * slot.link_characters <= slot.characters)):
             chosen[slot.path] = within
     # Where pages mark their article, nothing outside it belongs to it.
     return [path for path, within in chosen.items() if within or not any(chosen.values())]
