@@ -57,15 +57,15 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Split a batch at row borders into groups of about ``CHUNK_BYTES``: (first row, end row, bytes, offsets).
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Split a batch at row borders into groups of about ``size`` bytes: (first row, end row, bytes, offsets).
 
     A text longer than that forms a group of its own; no text is ever cut.
     """
     data, bounds = byte_view(texts)
     first = 0
     while first < len(texts):
-        end = int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
         end = min(max(end, first + 1), len(texts))
         yield first, end, data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
         first = end
