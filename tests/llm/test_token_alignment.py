@@ -89,6 +89,14 @@ def test_fast_and_general_encoder_agree(files, monkeypatch):
         assert fast.encode(text) == general.encode(text), text[:40]
 
 
+def test_words_by_themselves_have_the_pieces_of_the_text(files):
+    from sentencepiece import SentencePieceProcessor
+
+    model, encode = SentencePieceProcessor(model_proto=files[1]), token_alignment.piece_vocabulary(files[1]).encode
+    for text in [*filter(None, TEXTS), "a ", " a", "a b", "line end\n next\tline \n", "▁ ▁a b▁ c", "one\u00a0two three\u3000four", "é é e\u0301 \u0301x"]:
+        assert encode(text) == model.encode(text), text[:40]
+
+
 def test_empty_table_and_clashing_columns(spark, files):
     docs = spark.createDataFrame([(1, "one text", "x", 2)], "doc_id long, text string, alignment string, pairs int")
     found = token_alignment.align_tokens(docs, *files)

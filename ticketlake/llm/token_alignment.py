@@ -30,6 +30,8 @@ from ticketlake.session import materialize
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters from which the fast encoder, which recurses over long white space, leaves a text to the general one.
 LONG_TEXT = 50_000
+#: Words whose ids a Python worker keeps.
+KEPT_WORDS = 300_000
 #: Text aligned at a time; dictionaries of its ends then fit in a processor's cache.
 SLICE_BYTES = 1 << 17
 #: Id pairs (some 40 bytes each) up to which their counts are sent to every task; beyond that they are joined by a shuffle.
@@ -77,13 +79,37 @@ def byte_level_vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(encode, pieces)
 
 
+class KnownWords(dict[str, list[int]]):
+    """The ids of words seen before; others are encoded, and kept if they are short and there is room."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> list[int]:
+        ids = self.encode(word)
+        if len(word) <= 50 and len(self) < KEPT_WORDS:
+            self[word] = ids
+        return ids
+
+
 def piece_vocabulary(content: bytes) -> Vocabulary:
     """A sentence-piece model, which puts a space before the text by itself."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    return Vocabulary(model.encode, [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)])
+    words = KnownWords(model.encode)
+    # If no piece has a space after another character, none reaches over the space between two words, and each
+    # word has the same pieces by itself, where the model puts that space before it.
+    separate = not any("▁" in name.lstrip("▁") for name in names)
+
+    def encode(text: str) -> list[int]:
+        if separate and "  " not in text and "▁" not in text and text.strip(" ") == text:
+            return list(chain.from_iterable(map(words.__getitem__, text.split(" "))))
+        return model.encode(text)
+
+    return Vocabulary(encode, [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)])
 
 
 @lru_cache(maxsize=2)
@@ -97,6 +123,7 @@ class Aligner:
 
     def __init__(self, left: Vocabulary, right: Vocabulary) -> None:
         self.left, self.right = left, right
+        self.left_names, self.right_names = (pa.array(map(str, range(len(side.pieces))), pa.large_string()) for side in (left, right))
         self.left_sizes, self.right_sizes = (np.array([len(piece) for piece in side.pieces], dtype=np.int64) for side in (left, right))
         self.links = lru_cache(maxsize=1 << 17)(self.links_within)
 
@@ -142,7 +169,7 @@ class Aligner:
         rights = np.concatenate([lone_right, np.fromiter(chain.from_iterable(x[2] for x in expanded), np.int64)])
         owners = np.concatenate([owner[single], np.repeat(owner[larger], np.array([len(x[1]) for x in expanded], dtype=np.int64))])
 
-        names = pc.binary_join_element_wise(pa.array(lone_left).cast(pa.large_string()), pa.array(lone_right).cast(pa.large_string()), pa.scalar("|", pa.large_string()))
+        names = pc.binary_join_element_wise(self.left_names.take(pa.array(lone_left)), self.right_names.take(pa.array(lone_right)), pa.scalar("|", pa.large_string()))
         all_names = pc.take(pa.concat_arrays([names, pa.array([x[0] for x in expanded], pa.large_string())]), pa.array(np.argsort(np.concatenate([np.flatnonzero(single), larger]))))
         groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(borders, pa.int32()), all_names), pa.scalar(";", pa.large_string()))
 
