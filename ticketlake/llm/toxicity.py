@@ -26,8 +26,10 @@ from ticketlake.llm.labelled import fold, labelled_sample
 from ticketlake.llm.text_arrays import BASE, BASE_INVERSE, IS_SPACE, LOWER, chunks, powers_of, word_spans
 
 GRAM_SIZES = (3, 4, 5)
-TABLE_BITS = 17
+TABLE_BITS = 20
 DIMENSIONS = 2
+#: Likelihood ratio above which an n-gram counts as telling; among a million cells without meaning, about eight reach it.
+TELLING = 20
 #: Words whose n-grams are handled at a time while fitting.
 WORD_SLICE = 20_000
 
@@ -86,67 +88,90 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums / np.maximum(counts, 1) + self.bias, -50, 50)))
 
 
-def gram_slices(words: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each slice of ``words``: the slice, its n-grams (word in the slice, table cell), and 1 / n-grams of each word."""
+def grams_of_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The table cells of the words' n-grams, word after word, and where each word's begin (one more than words)."""
+    cells, numbers = [], []
     for first in range(0, max(len(words), 1), WORD_SLICE):
         some = words[first : first + WORD_SLICE]
         _, _, grams = word_grams(np.frombuffer(b" " + b" ".join(some) + b" ", dtype=np.uint8))
-        owner, cell = (np.concatenate(x).astype(np.int32) for x in zip(*grams, strict=True))
-        yield slice(first, first + len(some)), owner, cell, 1 / np.bincount(owner, minlength=len(some))
+        owner, cell = (np.concatenate(x) for x in zip(*grams, strict=True))
+        cells.append(cell[np.argsort(owner, kind="stable")].astype(np.int32))
+        numbers.append(np.bincount(owner, minlength=len(some)))
+    return np.concatenate(cells), np.concatenate([[0], np.cumsum(np.concatenate(numbers))])
 
 
-def fit(sample: list[tuple[bytes, int]], epochs: int = 50, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
-    """Train embeddings and softmax together on (text, label) pairs, by full-batch Adam.
+def telling_cells(bags: list[np.ndarray], labels: np.ndarray, cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether texts of the two labels differ in how many contain a cell, by the likelihood-ratio test."""
+    seen = np.zeros((2, 1 << TABLE_BITS))
+    for label, words in zip(labels, bags, strict=True):
+        own = [cells[bounds[word] : bounds[word + 1]] for word in words.tolist()]
+        seen[label, np.unique(np.concatenate([cells[:0], *own]))] += 1
+    texts = np.bincount(labels, minlength=2)[:, None]
 
+    def surprise(found: np.ndarray) -> np.ndarray:
+        expected = found.sum(axis=0) * texts / len(labels)
+        return 2 * (found * np.log(np.maximum(found, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+
+    return surprise(seen) + surprise(texts - seen) > TELLING
+
+
+def fit(sample: list[tuple[bytes, int]], steps: int = 200, rate: float = 0.1, decay: float = 1e-5) -> ToxicityModel:
+    """Train embeddings and softmax together on (text, label) pairs, by full-batch Adam until the loss has settled.
+
+    Only n-grams that tell the labels apart get an embedding. All others stay at zero: each text has hundreds of
+    them, and their chance differences would outweigh the two or three insults among a hundred words.
     Without two classes the model knows nothing: it scores every text as clean.
     """
     labels = np.array([label for _, label in sample])
     if len(set(labels.tolist())) < 2:
-        return ToxicityModel(np.zeros(1 << TABLE_BITS), -1.0)
-    words: dict[bytes, int] = {}
+        return ToxicityModel(np.zeros(1 << TABLE_BITS, dtype=np.float32), -1.0)
+    numbers: dict[bytes, int] = {}
     bags = []
     for content, _ in sample:
         # Word numbers and their counts take far less memory than the words themselves.
-        numbers = np.array([words.setdefault(w, len(words)) for w in content.lower().split()], dtype=np.int32)
-        bags.append(np.unique(numbers, return_counts=True))
-    slices = list(gram_slices(list(words)))
-    text = np.repeat(np.arange(len(bags)), [len(numbers) for numbers, _ in bags])
-    word = np.concatenate([numbers for numbers, _ in bags])
+        bags.append(np.unique(np.array([numbers.setdefault(w, len(numbers)) for w in content.lower().split()], dtype=np.int32), return_counts=True))
+    cells, bounds = grams_of_words(list(numbers))
+    telling = telling_cells([words for words, _ in bags], labels, cells, bounds)
+    kept = telling[cells]
+    owner = np.repeat(np.arange(len(numbers), dtype=np.int32), np.diff(bounds))[kept]
+    share = (1 / np.maximum(np.diff(bounds), 1))[owner]
+    known, cell = np.unique(cells[kept], return_inverse=True)
+    text = np.repeat(np.arange(len(bags)), [len(words) for words, _ in bags])
+    word = np.concatenate([words for words, _ in bags])
     part = np.concatenate([counts / max(counts.sum(), 1) for _, counts in bags])
 
-    def word_values(row: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.bincount(owner, row[cell], len(share)) * share for _, owner, cell, share in slices])
-
-    def cell_slopes(of_words: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(cell, (of_words[some] * share)[owner], 1 << TABLE_BITS) for some, owner, cell, share in slices)
-
     random = np.random.default_rng(7)
-    # Embeddings start at zero, so n-grams that the sample lacks say nothing about a text.
-    embeddings = np.zeros((DIMENSIONS, 1 << TABLE_BITS))
+    embeddings = np.zeros((DIMENSIONS, len(known)))
     softmax, bias = random.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
     state = [[np.zeros_like(x), np.zeros_like(x)] for x in (embeddings, softmax, bias)]
-    for step in range(1, epochs + 1):
-        vectors = np.stack([np.bincount(text, part * word_values(row)[word], len(bags)) for row in embeddings], axis=1)
+    for step in range(1, steps + 1):
+        of_words = [np.bincount(owner, row[cell] * share, len(numbers)) for row in embeddings]
+        vectors = np.stack([np.bincount(text, part * values[word], len(bags)) for values in of_words], axis=1)
         # A toxic text has few toxic words, so means are small; the factor brings them to the softmax's range.
         logits = 10 * vectors @ softmax + bias
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         error = (chance - np.eye(2)[labels]) / len(labels)
-        back = 10 * error @ softmax.T
+        back = [np.bincount(word, part * column[text], len(numbers)) for column in 10 * softmax @ error.T]
         slopes = [
-            np.stack([cell_slopes(np.bincount(word, part * column[text], len(words))) for column in back.T]) + decay * embeddings,
+            np.stack([np.bincount(cell, values[owner] * share, len(known)) for values in back]) + decay * embeddings,
             10 * vectors.T @ error + decay * softmax,
             error.sum(axis=0),
         ]
         for value, slope, (mean, square) in zip((embeddings, softmax, bias), slopes, state, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            value -= rate * (1 - (step - 1) / epochs) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return ToxicityModel(10 * (softmax[:, 1] - softmax[:, 0]) @ embeddings, float(bias[1] - bias[0]))
+            value -= rate * (1 - (step - 1) / steps) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    weights = np.zeros(1 << TABLE_BITS, dtype=np.float32)
+    weights[known] = 10 * (softmax[:, 1] - softmax[:, 0]) @ embeddings
+    return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity") -> DataFrame:
-    """``docs`` with a column ``score`` from 0 to 1 (higher: more likely toxic). A column of that name is replaced."""
+    """``docs`` with a column ``score`` from 0 to 1 (higher: more likely toxic). A column of that name is replaced.
+
+    Null and empty texts have no words and score by the model's bias alone, which is low.
+    """
     kept = [c for c in docs.columns if c != score]
     schema = T.StructType([docs.schema[c] for c in kept]).add(score, T.DoubleType(), False)
 
