@@ -250,7 +250,34 @@ def test_articles_keep_shared_headings_and_lists_of_links(pages):
     for i in range(pages):
         page = html_text.page_wrapper(f"<p>Site</p><article><h1>Title {i}</h1><h2>Summary</h2><p>Text {i}</p><ul><li><a href=/{i}>Source {i}</a></ul></article>")
         wrapper = html_text.align(wrapper, page) if i else page
-    assert html_text.content_paths(wrapper) == ["article h1", "article h2", "article p", "article ul li"]
+    assert html_text.content_paths(wrapper)[0] == ["article h1", "article h2", "article p", "article ul li"]
+
+
+# Made-up pages. Names on the page, the article or things within it must not remove the text.
+PAGES = {
+    "page": '<body class="home no-sidebar has-ads"><article><h1>Title {i}</h1><p>Text {i}</article></body>',
+    "article": '<body><article class="post has-comments comments"><h1>Title {i}</h1><p>Text {i}</article></body>',
+    "part": '<body><article><h1>Title {i}</h1><div class="legal-news"><p>Text {i}</div><div class="ad-slot">Buy</div></article></body>',
+    "unmarked": '<body><div class="site-header">Site</div><div class="story"><h1>Title {i}</h1><p>Text {i}</div><ul><li><a href=/>Home</a><li><a href=/a>About us</a></ul></body>',
+}
+
+
+@pytest.mark.parametrize("pages", [1, 4, 5, 9])
+def test_names_and_mixed_hosts_keep_their_text(spark, pages):
+    rows = [(i, f"http://{'mixed' if i % 2 else kind}.example/{i}", html.replace("{i}", str(i))) for i in range(pages * 2) for kind, html in PAGES.items()]
+    rows = [(n, *row[1:], f"Title {row[0]}\nText {row[0]}") for n, row in enumerate(rows)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, expected string")
+    found = {r.page_id: r.text for r in html_text.extract_text(spark, table).collect()}
+    assert found == {row[0]: row[3] for row in rows}
+
+
+@pytest.mark.parametrize("pages", [2, 4, 5, 9])
+def test_fixed_text_outside_articles(pages):
+    wrapper = []
+    for i in range(pages):
+        page = html_text.page_wrapper(f"<body><h3>The Daily Example</h3><div><h1>Title {i}</h1><h2>Summary</h2><p>Text {i}</div></body>")
+        wrapper = html_text.align(wrapper, page) if i else page
+    assert html_text.content_paths(wrapper) == ([], ["body div h1", "body div h2", "body div p"])
 
 
 def test_archives_round_trip(spark, tmp_root):

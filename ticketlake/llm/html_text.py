@@ -3,10 +3,9 @@
 A page is read as a stream of text slots, each named by the block elements around it
 (``body article p``). Streams of one host are aligned one after the other into a wrapper, a
 regular expression without unions: a slot that follows itself becomes a repeated group,
-a mismatch becomes an optional group. The wrapper tells, per slot, how often it occurs,
-how much of its text is link text and whether its text ever changes. From that and from the
-names of elements and classes follows which slots hold the article, and the text of a
-page is what its stream has in those slots.
+a mismatch becomes an optional group. What a page marks as its article is taken from there. On other
+pages the wrapper tells the article from the template: text that every page has and that never changes
+belongs to the template, unless what stands beside it changes, and repeated groups of links are menus.
 
 Tasks fold the pages they read into one wrapper per host, and wrappers merge in two
 steps, so no task ever holds the pages of a host.
@@ -46,17 +45,22 @@ BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset foote
 
 ARTICLE = frozenset({"article", "main"})
 SIDE_ELEMENTS = frozenset("head title nav footer aside form button menu dialog object".split())
-#: Parts of class names, ids and roles that name what is not the article.
+#: What class names, ids and roles call things that are not the article, such as ``cookie-notice`` or ``comments-area``.
 SIDE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog disclaimer disqus footer form hidden legal login masthead menu modal nav navbar
+    contentinfo cookie cookies copyright dialog disclaimer disqus footer form header hidden legal login masthead menu modal nav navbar
     navigation newsletter notice notification pager pagination popup promo promotion recommended related replies reply search share
     sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split()
 )
 #: These name the head of a page outside an article, and the headline within one.
 HEADS = frozenset({"header", "banner", "masthead"})
-#: Pages a host must have before text outside an article that never changes counts as part of its template.
-ENOUGH_PAGES = 5
+#: Last parts of such names that say nothing by themselves, and parts that make a name tell of something else (``no-sidebar``).
+GENERIC = frozenset("area bar block body box buttons container content group inner item items links list outer panel row section slot unit wrap wrapper".split())
+DENIALS = frozenset("no not has with without is".split())
+#: The header of one of these is a headline.
+HEADLINES = frozenset({"article", "entry", "post", "story"})
+#: Elements whose names describe the whole page or the article itself.
+WHOLE = frozenset({"html", "body", "article", "main"})
 
 
 @dataclass(frozen=True)
@@ -77,6 +81,16 @@ class Slot:
         return Slot(self.path, self.pages + other.pages, self.repeated or other.repeated, self.optional or other.optional, self.characters + other.characters, self.link_characters + other.link_characters, min(self.least, other.least), max(self.most, other.most))
 
 
+def side_name(name: str) -> str | None:
+    """What a class name, id or role says an element is, if that is not the article."""
+    parts = [part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+    while len(parts) > 1 and parts[-1] in GENERIC:
+        parts.pop()
+    if not parts or parts[-1] not in SIDE_NAMES or DENIALS & {*parts} or (parts[-1] in HEADS and HEADLINES & {*parts}):
+        return None
+    return parts[-1]
+
+
 def element_name(tag: str, attributes: str) -> str:
     """The tag, with a mark for each thing its attributes say it is (``div.comments``)."""
     marks = set()
@@ -84,8 +98,8 @@ def element_name(tag: str, attributes: str) -> str:
         value, name = next((v for v in values if v), ""), name.lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             marks.add("hidden")
-        elif name in ("class", "id", "role"):
-            marks |= SIDE_NAMES & {part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)}
+        elif name in ("class", "id", "role") and tag not in WHOLE:
+            marks |= {side_name(word) for word in value.split()} - {None}
     return ".".join([tag, *sorted(marks)])
 
 
@@ -163,23 +177,25 @@ def align(wrapper: list[Slot], other: list[Slot]) -> list[Slot]:
     return merged
 
 
-def content_paths(wrapper: list[Slot]) -> list[str]:
-    """The paths of the slots that hold the article."""
-    pages = max((slot.pages for slot in wrapper), default=0)
-    changing = any(slot.least != slot.most for slot in wrapper)
-    chosen: dict[str, bool] = {}
+def content_paths(wrapper: list[Slot]) -> tuple[list[str], list[str]]:
+    """The paths of the slots within a marked article, and of those that hold the article of pages that mark none."""
+    marked: dict[str, None] = {}
+    unmarked: dict[str, None] = {}
+    lively = {slot.path.rpartition(" ")[0] for slot in wrapper if slot.least != slot.most}
     for slot in wrapper:
         within, side = False, False
         for name in slot.path.split():
             tag, *marks = name.split(".")
             within = within or tag in ARTICLE
             side = side or tag in SIDE_ELEMENTS or bool(set(marks) - HEADS) or (not within and (tag in HEADS or bool(marks)))
-        fixed = changing and pages >= ENOUGH_PAGES and slot.pages >= ENOUGH_PAGES and slot.least == slot.most
+        template = bool(lively) and slot.pages > 1 and not slot.optional and slot.least == slot.most and slot.path.rpartition(" ")[0] not in lively
+        menu = slot.repeated and 2 * slot.link_characters > slot.characters
         # What an article holds is its own, also a heading that all articles share or a list of links.
-        if not side and (within or (not fixed and 2 * slot.link_characters <= slot.characters)):
-            chosen[slot.path] = within
-    # Where pages mark their article, nothing outside it belongs to it.
-    return [path for path, within in chosen.items() if within or not any(chosen.values())]
+        if not side and within:
+            marked[slot.path] = None
+        elif not side and not template and not menu:
+            unmarked[slot.path] = None
+    return list(marked), list(unmarked)
 
 
 SLOTS = "array<struct<path:string,pages:long,repeated:boolean,optional:boolean,characters:long,link_characters:long,least:long,most:long>>"
@@ -239,19 +255,21 @@ def extract_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = [content_paths([Slot(**slot) for slot in slots]) for slots in batch.column("slots").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.list_(pa.string()))], names=["host", "paths"])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), *(pa.array([pair[i] for pair in paths], pa.list_(pa.string())) for i in (0, 1))], names=["host", "marked", "unmarked"])
 
-    chosen = materialize(spark, infer_wrappers(hosted).mapInArrow(choose, "host string, paths array<string>"), "wrappers")
+    chosen = materialize(spark, infer_wrappers(hosted).mapInArrow(choose, "host string, marked array<string>, unmarked array<string>"), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, paths in zip(batch.column("html"), batch.column("paths"), strict=True):
-                wanted = set(paths.as_py() or ())
-                texts.append("\n".join(text for path, text, _ in text_slots(html.as_py()) if path in wanted))
+            for html, marked, unmarked in zip(*(batch.column(name) for name in ("html", "marked", "unmarked")), strict=True):
+                slots = list(text_slots(html.as_py()))
+                # Each page decides by itself whether it marks its article.
+                wanted = {path for path, _, _ in slots} & {*marked.as_py()} or {*unmarked.as_py()}
+                texts.append("\n".join(text for path, text, _ in slots if path in wanted))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    joined = hosted.join(chosen, "host", "left").select("page_id", "url", "html", "paths")
+    joined = hosted.join(chosen, "host", "left").select("page_id", "url", "html", "marked", "unmarked")
     return joined.mapInArrow(extract, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")
 
 
