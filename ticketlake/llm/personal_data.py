@@ -55,23 +55,51 @@ CUES = {
     "phone": r"(?i)(?:phone|tel|call|mobile|fax|telefon|t[eé]l[eé]phone|tel[eé]fono)\W*(?:\w+\W+){0,2}$",
 }
 COUNTER_CUES = r"(?i)(?:version|release|isbn|order|invoice|serial|build|section|id|no|nr|#|=)\W*$"
+#: Characters before a span that labelers see, and matches placed at a time.
+CONTEXT = 40
+BLOCK = 500
 LABELERS = 4
 ROUNDS = 25
 
 
-def located(frame: DataFrame, text: str, pattern: str, name: str, applies: Column) -> DataFrame:
-    """Adds ``name``: array of (start, value) of the pattern's matches, left to right, in code points."""
+def located(frame: DataFrame, text: str, pattern: str, name: str, applies: Column, shortest: int = 1) -> DataFrame:
+    """Adds ``name``: the pattern's matches of at least ``shortest`` characters, left to right.
+
+    Each has its ``start`` in code points, its ``value``, the ``CONTEXT`` characters before it and the one after it.
+    Matches are placed in blocks, and blocks one after the other, so a text with many matches takes little more than linear time.
+    """
     none = F.array().cast("array<string>")
     frame = frame.withColumn("_found", F.when(applies, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(none))
     frame = frame.withColumn("_gaps", F.when(F.size("_found") > 0, F.split(text, pattern, -1)).otherwise(none))
-    pieces = F.slice(F.zip_with("_gaps", "_found", lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))), 1, F.size("_found"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("spans"))
+    ahead = F.zip_with(F.slice("_gaps", 2, F.size("_gaps")), F.slice("_found", 2, F.size("_gaps")), lambda gap, value: F.left(F.concat(gap, F.coalesce(value, F.lit(""))), F.lit(1)))
+    pieces = F.zip_with(F.zip_with("_gaps", "_found", lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))), ahead, lambda piece, after: F.struct(piece["gap"].alias("gap"), piece["value"].alias("value"), after.alias("after")))
+    frame = frame.withColumn("_pieces", F.slice(pieces, 1, F.size("_found")))
+    spans = "array<struct<start:int,value:string,before:string,after:string>>"
 
     def place(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        return F.struct((start + F.length(piece["value"])).alias("at"), F.concat(state["spans"], F.array(F.struct(start.alias("start"), piece["value"].alias("value")))).alias("spans"))
+        before = F.right(F.concat(state["before"], piece["gap"]), F.lit(CONTEXT))
+        start = state["at"] + F.length(piece["gap"])
+        span = F.struct(start.alias("start"), piece["value"].alias("value"), before.alias("before"), piece["after"].alias("after"))
+        return F.struct(
+            (start + F.length(piece["value"])).alias("at"),
+            F.right(F.concat(before, piece["value"]), F.lit(CONTEXT)).alias("before"),
+            F.when(F.length(piece["value"]) >= shortest, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
+        )
+
+    def block(first: Column) -> Column:
+        # Each piece has a character at least, so this many of those before the block hold its context.
+        known = F.slice("_pieces", F.greatest(first - CONTEXT, F.lit(1)), F.least(first - 1, F.lit(CONTEXT)))
+        context = F.right(F.array_join(F.transform(known, lambda piece: F.concat(piece["gap"], piece["value"])), ""), F.lit(CONTEXT))
+        empty = F.struct(F.lit(0).alias("at"), context.alias("before"), F.array().cast(spans).alias("spans"))
+        return F.aggregate(F.slice("_pieces", first, F.lit(BLOCK)), empty, place)
 
-    return frame.withColumn(name, F.when(F.size("_found") > 0, F.aggregate(pieces, empty, place, lambda state: state["spans"])).otherwise(empty["spans"])).drop("_found", "_gaps")
+    def append(state: Column, placed: Column) -> Column:
+        moved = F.transform(placed["spans"], lambda span: F.struct((span["start"] + state["at"]).alias("start"), span["value"].alias("value"), span["before"].alias("before"), span["after"].alias("after")))
+        return F.struct((state["at"] + placed["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans"))
+    blocks = F.transform(F.sequence(F.lit(1), F.size("_pieces"), F.lit(BLOCK)), block)
+    return frame.withColumn(name, F.when(F.size("_pieces") > 0, F.aggregate(blocks, nothing, append, lambda state: state["spans"])).otherwise(nothing["spans"])).drop("_found", "_gaps", "_pieces")
 
 
 def luhn(digits: Column) -> Column:
@@ -100,8 +128,7 @@ def judged(spans: Column, kind: str, strict: bool) -> Column:
 
     def judge(span: Column) -> Column:
         value, start, end = span["value"], span["start"], span["start"] + F.length(span["value"])
-        before = F.substring(F.col("_text"), F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
-        after = F.substring(F.col("_text"), end + 1, F.lit(1))
+        before, after = span["before"], span["after"]
         certain = passes(kind, value) if strict else F.lit(False)
         apart = ~before.rlike(r"[\p{L}\p{N}=_/-]$") & ~after.rlike(r"[\p{L}\p{N}_/]")
         cue = F.when(before.rlike(CUES[kind]), 1).when(before.rlike(COUNTER_CUES), -1).otherwise(0)
@@ -121,17 +148,19 @@ def judged(spans: Column, kind: str, strict: bool) -> Column:
 
 
 def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` plus ``candidates``: array of kind, start, end, certain, votes (-1, 0, 1 per labeler) and features."""
+    """``docs`` plus ``candidates``: array of kind, start, end, certain, votes (-1, 0, 1 per labeler) and features.
+
+    Null and empty texts have none. A column of that name is replaced.
+    """
     frame = docs.withColumn("_text", F.coalesce(text, F.lit("")))
     parts = {}
     for kind in KINDS:
         for strict, pattern in ((True, PATTERNS[kind]), (False, LOOSE_PATTERNS.get(kind))):
             if pattern is not None:
                 name = f"_{kind}_{'strict' if strict else 'loose'}"
-                frame = located(frame, "_text", pattern, name, F.col("_text").rlike(NEEDS[kind]))
                 # Digit runs too short for a card are ordinary numbers.
-                spans = F.filter(name, lambda span: F.length(span["value"]) >= 13) if kind == "card" else F.col(name)
-                parts[name] = judged(spans, kind, strict)
+                frame = located(frame, "_text", pattern, name, F.col("_text").rlike(NEEDS[kind]), 13 if kind == "card" else 1)
+                parts[name] = judged(F.col(name), kind, strict)
     return frame.withColumn("candidates", F.concat(*parts.values())).drop("_text", *parts)
 
 
@@ -216,7 +245,9 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     spark = docs.sparkSession
     model = fit(materialize(spark, with_candidates(docs.select(text), text).filter(F.size("candidates") > 0).select("candidates"), "candidates"))
-    frame = with_candidates(docs, text).withColumn("candidates", F.when(F.size("candidates") > 0, reported(model)))
+    # As one struct, the document's own columns cannot clash with those added here.
+    rows = docs.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    frame = with_candidates(rows).withColumn("candidates", F.when(F.size("candidates") > 0, reported(model)))
     by_place = F.array_sort(F.transform("candidates", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def merge(done: Column, span: Column) -> Column:
@@ -229,11 +260,11 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def piece(span: Column, i: Column) -> Column:
         begin = F.when(i > 0, F.get("_spans", i - 1)["end"]).otherwise(0)
-        return F.concat(F.substring(F.col(text), begin + 1, span["start"] - begin), names[span["kind"]])
+        return F.concat(F.substring("text", begin + 1, span["start"] - begin), names[span["kind"]])
 
-    rest = F.substring(F.col(text), F.element_at("_spans", -1)["end"] + 1, F.length(text))
-    clean = F.when(F.size("_spans") > 0, F.concat(F.array_join(F.transform("_spans", piece), ""), rest)).otherwise(F.col(text))
-    return frame.withColumn(text, clean).select(*docs.columns)
+    rest = F.substring("text", F.element_at("_spans", -1)["end"] + 1, F.length("text"))
+    clean = F.when(F.size("_spans") > 0, F.concat(F.array_join(F.transform("_spans", piece), ""), rest)).otherwise(F.col("text"))
+    return frame.select(F.col("document").withField(f"`{text}`", clean).alias("document")).select("document.*")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
