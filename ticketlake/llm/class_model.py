@@ -181,10 +181,14 @@ def fit(spark: SparkSession, texts: DataFrame) -> tuple[ClassModel, DataFrame]:
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, model: ClassModel, rest: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without its text, plus n_tokens, n_known, base_score (add-one unigrams) and score (the class model), in log10."""
-    kept = [c for c in docs.columns if c != text]
+    """``docs`` without its text, plus n_tokens, n_known, base_score (add-one unigrams) and score (the class model), in log10.
+
+    Null and empty texts have one token, their end. Columns of ``docs`` with the name of an added one are replaced.
+    """
+    more = {"n_known": "more_known", "base_score": "more_base", "score": "more_score"}
+    # As one struct, the document's own columns cannot clash with those added here.
+    document = F.struct(*(c for c in docs.columns if c not in (text, "n_tokens", *more))).alias("document")
     sent = spark.sparkContext.broadcast(model)
-    kinds = dict(docs.dtypes)
     fields = "task long, row long, n_tokens long, n_known long, base_score double, score double, others array<struct<word:binary,times:long>>"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +197,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: ClassModel, rest: D
         task, row = TaskContext.get().partitionId(), 0
         for batch in batches:
             out = {name: [] for name in ("task", "row", "n_tokens", "n_known", "base_score", "score", "others")}
-            for words in words_of(batch.column(text)):
+            for words in words_of(batch.column("text")):
                 words.append(END_WORD)
                 classes = known.owner[np.fromiter(map(item.__getitem__, words), dtype=np.int64, count=len(words))]
                 path = known.steps[np.concatenate([known.owner[-1:], classes[:-1]]), classes].sum()
@@ -205,9 +209,10 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: ClassModel, rest: D
                     column.append(value)
                 row += 1
             types = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(v, t) for v, t in zip(out.values(), types, strict=True))], names=[*kept, *out])
+            yield pa.RecordBatch.from_arrays([batch.column("document"), *(pa.array(v, t) for v, t in zip(out.values(), types, strict=True))], names=["document", *out])
 
-    scored = materialize(spark, docs.select(*kept, text).mapInArrow(read, f"{''.join(f'`{c}` {kinds[c]}, ' for c in kept)}{fields}"), "scored")
+    rows = docs.select(document, F.col(text).alias("text"))
+    scored = materialize(spark, rows.mapInArrow(read, f"document {rows.dtypes[0][1]}, {fields}"), "scored")
     looked_up = scored.select("task", "row", F.explode("others").alias("other")).select("task", "row", "other.*").join(rest, "word", "left")
     times = F.col("times")
     sums = looked_up.groupBy("task", "row").agg(
@@ -216,8 +221,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: ClassModel, rest: D
         F.sum(times * F.log10(F.coalesce(F.col("n") - model.discount, F.lit(model.discount)))).alias("more_score"),
     )
     joined = scored.drop("others").join(sums, ["task", "row"], "left")
-    more = {"n_known": "more_known", "base_score": "more_base", "score": "more_score"}
-    return joined.select(*kept, "n_tokens", *((F.col(c) + F.coalesce(m, F.lit(0))).alias(c) for c, m in more.items()))
+    return joined.select("document.*", "n_tokens", *((F.col(c) + F.coalesce(m, F.lit(0))).alias(c) for c, m in more.items()))
 
 
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:

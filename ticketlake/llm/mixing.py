@@ -139,11 +139,12 @@ def mix_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Rows equal in id, source and text are taken together.
     """
-    row_key = F.xxhash64("doc_id", "source", "text")
-    units = docs.select(row_key.alias("row_key"), "source", word_count("text").alias("size")).groupBy("row_key", "source").agg(F.sum("size").alias("size"))
+    row_key = F.xxhash64("doc_id", "source", "text").alias("row_key")
+    units = docs.select(row_key, "source", word_count("text").alias("size")).groupBy("row_key", "source").agg(F.sum("size").alias("size"))
     copies = mix_sources(spark, units, "row_key").filter("copies > 0").select("row_key", "copies")
-    taken = docs.withColumn("_row_key", row_key).join(copies, F.col("_row_key") == F.col("row_key"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    # As one struct, the document's own columns cannot clash with these.
+    taken = docs.select(row_key, F.struct("*").alias("document")).join(copies, "row_key")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
