@@ -68,7 +68,7 @@ def test_restart_picks_up_only_new_message_files(spark, small_dir, tmp_root):
     schema = ("flight_key string, event_time timestamp_ntz, status string, delay_minutes int, source string, "
               "received_at timestamp, topic_partition int, topic_offset long, stream_batch long")
 
-    def read_log():
+    def read_log(events=None):
         try:
             return spark.read.schema(schema).parquet(log_path)
         except Exception:  # nothing stored yet

@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import threading
 from dataclasses import dataclass
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +57,8 @@ _CACHE: dict[tuple, object] = {}
 
 
 def _key(spark: SparkSession, source_dir: str, name: str) -> tuple:
-    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), name)
+    """Results are kept for as long as the feed files stay as they are."""
+    return (spark.sparkContext.applicationId, _fingerprint(spark, source_dir), name)
 
 
 def _memo(spark: SparkSession, source_dir: str, name: str, build):
@@ -72,8 +75,6 @@ def feeds(spark: SparkSession, source_dir: str) -> FeedTables:
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Identifies a build: the feed files (path, size, modification time) and this library's code."""
-    from pathlib import Path
-
     from ticketlake.sources.tables import FEED_TABLES, RULE_TABLES
 
     digest = hashlib.sha256(source_dir.rstrip("/").encode())
@@ -82,13 +83,17 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> str:
     for name in (*FEED_TABLES, *RULE_TABLES):
         path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
-        for status in fs.listStatus(path):
+        for status in fs.listStatus(path) if fs.exists(path) else ():
             digest.update(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}".encode())
-    for code in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
-        digest.update(code.read_bytes())
+    digest.update(_code_digest())
     return digest.hexdigest()[:20]
 
 
+@lru_cache(maxsize=1)
+def _code_digest() -> bytes:
+    return hashlib.sha256(b"".join(code.read_bytes() for code in sorted(Path(__file__).resolve().parents[1].rglob("*.py")))).digest()
+
+
 def _committed(store: WarehouseStore) -> bool:
     return store.commit_number > 0 and store.read("ingestion_batches").limit(1).count() > 0
 
@@ -494,40 +499,67 @@ def warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- loads
 
 
-def _ledger(spark: SparkSession, source_dir: str, *datasets: str) -> DataFrame:
-    ledger = _read(spark, source_dir)("ingestion_batches").where(F.col("dataset_name").isin(*datasets))
-    first = ledger.groupBy("source_filename").agg(F.min("batch_id").alias("batch_id"))
-    return ledger.join(first, ["source_filename", "batch_id"]).select(
-        "dataset_name", F.col("source_filename").alias("source_file"), "rows_received", "rows_loaded",
-        "rows_rejected", "rows_repaired", "status")
+# What each load step fills.
+FILLED_BY = {
+    "airlines": ("dim_airline", "stg_airlines"),
+    "airports": ("dim_airport", "stg_airports"),
+    "passengers": ("dim_passenger", "stg_passengers"),
+    "passenger_updates": (),
+    "flights": ("dim_flight", "stg_flights"),
+    "corporate_sales": ("fact_corporate_sales", "stg_corporate_sales"),
+    "agency_sales": ("fact_agency_sales", "stg_agency_sales"),
+    "flight_status_events": ("flight_status_events", "flight_last_status", "stg_flight_status_events"),
+}
+
+
+def before_load(spark: SparkSession, source_dir: str, *steps: str) -> WarehouseStore:
+    """A copy of the built warehouse as if ``steps`` had not run yet, marts included."""
+    store = warehouse_for(spark, source_dir).fork(scratch_path(spark, "load"))
+    txn = store.begin()
+    txn.reset([table for step in steps for table in FILLED_BY[step]])
+    ctx = W.LoadContext(spark, feeds(spark, source_dir), txn)
+    if set(steps) & set(W.FACT_OF_CHANNEL):
+        # Sales load after the passengers' master files and before their updates.
+        txn.replace("dim_passenger", R.versions_of(txn.read("dim_passenger"), txn.read("ingestion_batches"), "passengers"))
+        W.refresh_marts(ctx)
+    txn.commit()
+    return store
+
+
+def _load(spark: SparkSession, source_dir: str, *steps: str) -> DataFrame:
+    """Load one feed into a warehouse that lacks it; one row per file."""
+    store = before_load(spark, source_dir, *steps)
+    ledger = W.run_load(spark, store, feeds(spark, source_dir), steps, refresh=bool(set(steps) & {*W.FACT_OF_CHANNEL, "flight_status_events"}))
+    return ledger.select("dataset_name", F.col("source_filename").alias("source_file"), "rows_received", "rows_loaded",
+                         "rows_rejected", "rows_repaired", "status")
 
 
 def load_airline_feed(spark, source_dir):
-    return _ledger(spark, source_dir, "airlines")
+    return _load(spark, source_dir, "airlines")
 
 
 def load_airport_feed(spark, source_dir):
-    return _ledger(spark, source_dir, "airports")
+    return _load(spark, source_dir, "airports")
 
 
 def load_passenger_feed(spark, source_dir):
-    return _ledger(spark, source_dir, "passengers", "passenger_updates")
+    return _load(spark, source_dir, "passengers", "passenger_updates")
 
 
 def load_flight_feed(spark, source_dir):
-    return _ledger(spark, source_dir, "flights")
+    return _load(spark, source_dir, "flights")
 
 
 def load_corporate_sales(spark, source_dir):
-    return _ledger(spark, source_dir, "corporate_sales")
+    return _load(spark, source_dir, "corporate_sales")
 
 
 def load_agency_sales(spark, source_dir):
-    return _ledger(spark, source_dir, "agency_sales")
+    return _load(spark, source_dir, "agency_sales")
 
 
 def load_status_feed(spark, source_dir):
-    return _ledger(spark, source_dir, "flight_status_events")
+    return _load(spark, source_dir, "flight_status_events")
 
 
 def bootstrap_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -920,30 +952,19 @@ def _message_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_status_events(spark: SparkSession, source_dir: str, work_dir: str | None = None,
                          restarts: int = 1) -> DataFrame:
-    """Consume the status topic to its end (restarting from the checkpoint ``restarts`` times)."""
+    """Consume the status topic to its end into a warehouse without events; returns the events stored.
+
+    Every micro-batch refreshes the marts. The stream restarts from its checkpoint ``restarts`` times.
+    """
     work_dir = work_dir or scratch_path(spark, "status-stream")
-    log_path, bad_path = f"{work_dir}/events", f"{work_dir}/quarantine"
-    flights = materialize(spark, _clean_flight_keys(spark, source_dir), "stream-flights")
-    log_schema = ("flight_key string, event_time timestamp_ntz, status string, delay_minutes int, source string, "
-                  "received_at timestamp, topic_partition int, topic_offset long, stream_batch long")
-
-    def read_log() -> DataFrame:
-        try:
-            return spark.read.schema(log_schema).parquet(log_path)
-        except Exception:  # no micro-batch has stored events yet
-            return spark.createDataFrame([], log_schema)
-
-    sink = S.StatusEventSink(
-        spark,
-        flight_keys=lambda: flights,
-        read_log=read_log,
-        append_events=lambda df: df.write.mode("append").parquet(log_path),
-        quarantine=lambda df: df.write.mode("append").parquet(bad_path),
-    )
+    store = before_load(spark, source_dir, "flight_status_events").fork(f"{work_dir}/warehouse")
+    txn = store.begin()
+    W.refresh_marts(W.LoadContext(spark, feeds(spark, source_dir), txn))
+    txn.commit()
+    sink = warehouse_event_sink(spark, store)
     for _ in range(1 + restarts):
-        query = S.start_consumer(_message_stream(spark, source_dir), sink, f"{work_dir}/checkpoint")
-        query.awaitTermination()
-    return read_log().select("flight_key", "status", "delay_minutes", "event_time", "source")
+        S.start_consumer(_message_stream(spark, source_dir), sink, f"{work_dir}/checkpoint").awaitTermination()
+    return store.read("flight_status_events").select("flight_key", "status", "delay_minutes", "event_time", "source")
 
 
 def stream_refresh_marts(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -961,49 +982,41 @@ def warehouse_event_sink(spark: SparkSession, store: WarehouseStore,
                          threshold: int = DEFAULT_THRESHOLD_MINUTES) -> S.StatusEventSink:
     """A stream sink that appends new events to the warehouse log and refreshes its marts, one commit per micro-batch.
 
-    Only the tickets of flights touched by the micro-batch change status; the
-    summary is re-aggregated from the updated ticket mart.
+    A micro-batch reads the log's months that it holds events of, and rewrites the parts of the marts that its flights
+    lie in; the summary changes by the difference. Events, rejects and marts become visible together.
     """
     state: dict = {}
 
+    def read_log(events: DataFrame) -> DataFrame:
+        txn = state["txn"] = store.begin()
+        state["log"] = txn.read("flight_status_events", txn.parts_with("flight_status_events", events))
+        return state["log"]
+
     def append(df: DataFrame) -> None:
-        txn = store.begin()
-        log = txn.read("flight_status_events")
-        seq = (log.agg(F.max("load_seq")).first()[0] or 0) + 1
-        rows = df.select(
+        txn = state["txn"]
+        # Only events of one time are told apart by when they were stored, and these lie in one month.
+        seq = (state["log"].agg(F.max("load_seq")).first()[0] or 0) + 1
+        events = txn.work("stream_events", df.select(
             "flight_key", "status", "delay_minutes", "event_time", "source",
             F.lit(None).cast("long").alias("batch_id"), F.lit(seq).cast("long").alias("load_seq"),
             F.unix_micros(F.col("received_at")).alias("position"),
-        )
-        txn.append("flight_status_events", rows)
-        ticket = M.refresh_flight_status(txn.read("mart_passenger_ticket"), txn.read("flight_status_events"),
-                                         df.select("flight_key"), threshold)
-        txn.replace("mart_passenger_ticket", ticket)
-        txn.replace("mart_sales_summary", M.monthly_summary(txn.read("mart_passenger_ticket")))
-        state["txn"] = txn
-
-    def quarantine(df: DataFrame) -> None:
-        state["bad"] = df
-
-    def commit() -> None:
-        txn = state.pop("txn", None)
-        bad = state.pop("bad", None)
-        if txn is not None:
-            if bad is not None:
-                txn.append("rejected_records", bad.select(
-                    F.lit(None).cast("long").alias("batch_id"), F.lit("flight_status_stream").alias("dataset_name"),
-                    F.concat_ws(":", "topic", F.col("topic_partition").cast("string")).alias("source_file"),
-                    F.col("topic_offset").alias("source_row"), "reason", "raw_data",
-                    F.localtimestamp().alias("created_at")))
-            txn.commit()
+        ))
+        W.refresh_status(txn, events, W.store_events(txn, events), threshold)
+        bad = state["bad"].select(
+            F.lit(None).cast("long").alias("batch_id"), F.lit("flight_status_stream").alias("dataset_name"),
+            F.concat_ws(":", "topic", F.col("topic_partition").cast("string")).alias("source_file"),
+            F.col("topic_offset").alias("source_row"), "reason", "raw_data", F.localtimestamp().alias("created_at"))
+        # A micro-batch that is replayed after its commit finds its rejects stored, like its events.
+        known = txn.read("rejected_records").filter("dataset_name = 'flight_status_stream'").select("source_file", "source_row")
+        txn.append("rejected_records", bad.join(known, ["source_file", "source_row"], "left_anti"))
+        txn.commit()
 
     return S.StatusEventSink(
         spark,
         flight_keys=lambda: store.read("dim_flight").select("flight_key"),
-        read_log=lambda: store.read("flight_status_events"),
+        read_log=read_log,
         append_events=append,
-        quarantine=quarantine,
-        on_stored=commit,
+        quarantine=lambda df: state.update(bad=df),
     )
 
 

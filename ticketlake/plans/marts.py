@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ticketlake.config import DEFAULT_THRESHOLD_MINUTES
 from ticketlake.functions import eligibility
 from ticketlake.operators.history import latest_per_key
-from ticketlake.sources.tables import bounded_broadcast, is_small, prove_small
+from ticketlake.sources.tables import bounded_broadcast, prove_small
 
 Reader = Callable[[str], DataFrame]
 
@@ -101,6 +101,14 @@ def ticket_mart(read: Reader, threshold: int = DEFAULT_THRESHOLD_MINUTES) -> Dat
     )
 
 
+def ticket_mart_of_flights(read: Reader, flights: DataFrame, threshold: int = DEFAULT_THRESHOLD_MINUTES) -> DataFrame:
+    """The rows of the ticket mart for some flights (flight_key)."""
+    def some(table: str) -> DataFrame:
+        return read(table).join(flights, "flight_key", "left_semi") if table == "dim_flight" else read(table)
+
+    return ticket_mart(some, threshold)
+
+
 def half_even_average(total: F.Column, count: F.Column) -> F.Column:
     """total / count rounded half to even to cents, computed exactly in integer cents."""
     cents = (total * 100).cast("decimal(38,0)")
@@ -123,6 +131,11 @@ def monthly_summary(ticket: DataFrame) -> DataFrame:
         F.count_if(F.col("flight_status") == "DELAYED").alias("delayed_count"),
         F.count_if(F.col("flight_status") == "CANCELLED").alias("cancelled_count"),
     )
+    return with_calendar_names(grouped)
+
+
+def with_calendar_names(grouped: DataFrame) -> DataFrame:
+    """The summary's columns from its keys, counts and totals."""
     return grouped.select(
         "year",
         F.ceil(F.col("month") / 3).cast("int").alias("quarter"),
@@ -138,18 +151,26 @@ def monthly_summary(ticket: DataFrame) -> DataFrame:
     )
 
 
-def refresh_flight_status(ticket: DataFrame, events: DataFrame, touched_flights: DataFrame,
-                          threshold: int = DEFAULT_THRESHOLD_MINUTES) -> DataFrame:
-    """The ticket mart with status, delay and eligibility recomputed for ``touched_flights`` only.
+def changed_summary(summary: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The monthly summary once the tickets ``before`` have become those ``after``.
+
+    All its measures are sums, so the tickets that went count negatively; months left without tickets go.
+    """
+    keys = ["year", "month", "source_type"]
+    sums = ["transaction_count", "total_sales", "delayed_count", "cancelled_count"]
+    gone = monthly_summary(before).select(*keys, *((-F.col(c)).alias(c) for c in sums))
+    changes = summary.select(*keys, *sums).unionByName(gone).unionByName(monthly_summary(after).select(*keys, *sums))
+    totals = changes.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums)).filter("transaction_count > 0")
+    return with_calendar_names(totals.withColumn("total_sales", F.col("total_sales").cast("decimal(22,2)")))
+
+
+def with_new_status(ticket: DataFrame, latest: DataFrame, threshold: int = DEFAULT_THRESHOLD_MINUTES) -> DataFrame:
+    """Tickets with status, delay and eligibility as their flight's row in ``latest`` has them.
 
-    Used after new events arrive: the latest status is recomputed for the
-    flights they touch (a small, proven-size set, broadcast) and only those
-    flights' tickets change; no fact or dimension is joined again.
+    Tickets of other flights stay as they are; no fact or dimension is joined again.
     """
-    touched = prove_small(touched_flights.select("flight_key").distinct())
-    latest = latest_flight_status(events.join(bounded_broadcast(touched), "flight_key"))
-    updates = latest.select("flight_key", F.col("status").alias("_status"), F.col("delay_minutes").alias("_delay"))
-    joined = ticket.join(bounded_broadcast(updates, is_small(touched)), "flight_key", "left")
+    updates = prove_small(latest.select("flight_key", F.col("status").alias("_status"), F.col("delay_minutes").alias("_delay")))
+    joined = ticket.join(bounded_broadcast(updates), "flight_key", "left")
     status = F.coalesce(F.col("_status"), F.col("flight_status"))
     delay = F.when(F.col("_status").isNotNull(), F.col("_delay")).otherwise(F.col("delay_minutes")).cast("int")
     is_eligible, reason = eligibility(status, delay, threshold)

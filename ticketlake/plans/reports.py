@@ -176,6 +176,17 @@ def current_passengers(passengers: DataFrame) -> DataFrame:
         "passenger_id", "full_name", "email", "loyalty_status", "effective_from", "is_current")
 
 
+def versions_of(dimension: DataFrame, ledger: DataFrame, dataset: str) -> DataFrame:
+    """The passenger dimension as the files of one dataset left it, without versions that others opened."""
+    batches = ledger.filter(F.col("dataset_name") == dataset).select("batch_id").distinct()
+    own = dimension.join(batches, "batch_id", "left_semi")
+    last = own.groupBy("passenger_id").agg(F.max("effective_from").alias("_last"))
+    is_last = F.col("effective_from") == F.col("_last")
+    return own.join(last, "passenger_id").select(
+        *(c for c in dimension.columns if c not in ("effective_to", "is_current")),
+        F.when(~is_last, F.col("effective_to")).alias("effective_to"), is_last.alias("is_current"))
+
+
 def passenger_scd_history(passengers: DataFrame) -> DataFrame:
     return passengers.select(*PASSENGER_VIEW)
 

@@ -24,6 +24,7 @@ from ticketlake.config import DEFAULT_THRESHOLD_MINUTES, CleaningOptions
 from ticketlake.functions import file_date
 from ticketlake.operators.history import (
     append_first,
+    latest_per_key,
     loaded_per_batch,
     outdated_per_batch,
     scd2_apply,
@@ -31,9 +32,10 @@ from ticketlake.operators.history import (
     upsert_latest,
 )
 from ticketlake.plans import cleaning as C
-from ticketlake.plans.marts import monthly_summary, ticket_mart
+from ticketlake.plans.marts import changed_summary, monthly_summary, ticket_mart, ticket_mart_of_flights, with_new_status
 from ticketlake.sinks.store import Transaction, WarehouseStore
-from ticketlake.sources.tables import FeedTables, prove_small
+from ticketlake.schemas import PART_OF
+from ticketlake.sources.tables import FeedTables, bounded_broadcast, keep_small, prove_small
 
 MASTER_PREFIX = "passengers_"
 UPDATE_PREFIX = "passenger_updates_"
@@ -54,6 +56,8 @@ class LoadContext:
     rejects: list[DataFrame] = field(default_factory=list)
     repairs: list[DataFrame] = field(default_factory=list)
     cleaned: dict[str, C.Cleaned] = field(default_factory=dict)
+    # Flights (flight_key) whose tickets, details or events the load has changed.
+    touched: list[DataFrame] = field(default_factory=list)
 
 
 def _batches(ctx: LoadContext, files: DataFrame, dataset: str) -> DataFrame:
@@ -248,12 +252,11 @@ def load_flights(ctx: LoadContext) -> None:
     incoming = (
         cleaned.clean()
         .join(batches, "source_file")
-        .join(F.broadcast(airlines), "airline_key", "left")
-        .join(F.broadcast(airports.withColumnsRenamed({"airport_key": "origin_airport_key",
-                                                       "airport_sk": "origin_airport_sk"})),
-              "origin_airport_key", "left")
-        .join(F.broadcast(airports.withColumnsRenamed({"airport_key": "destination_airport_key",
-                                                       "airport_sk": "destination_airport_sk"})),
+        .join(bounded_broadcast(airlines), "airline_key", "left")
+        .join(bounded_broadcast(keep_small(airports, lambda d: d.withColumnsRenamed(
+            {"airport_key": "origin_airport_key", "airport_sk": "origin_airport_sk"}))), "origin_airport_key", "left")
+        .join(bounded_broadcast(keep_small(airports, lambda d: d.withColumnsRenamed(
+            {"airport_key": "destination_airport_key", "airport_sk": "destination_airport_sk"}))),
               "destination_airport_key", "left")
         .select(
             surrogate_key(F.col("flight_key")).alias("flight_sk"),
@@ -262,6 +265,7 @@ def load_flights(ctx: LoadContext) -> None:
         )
     )
     ctx.txn.replace("dim_flight", upsert_latest(ctx.txn.read("dim_flight"), incoming, "flight_key"))
+    ctx.touched.append(cleaned.clean().select("flight_key"))
     loaded = loaded_per_batch(ctx.txn.read("dim_flight"), batches)
     _record(ctx, "flights", cleaned, batches, loaded)
 
@@ -269,6 +273,20 @@ def load_flights(ctx: LoadContext) -> None:
 # --------------------------------------------------------------------------- sales
 
 
+def upsert_fact(ctx: LoadContext, fact: str, incoming: DataFrame) -> set[int]:
+    """Upsert tickets, rewriting only the months that hold one of them before or after; returns these months."""
+    txn = ctx.txn
+    incoming = txn.work(f"{fact}_incoming", incoming)
+    stored = txn.read(fact).select("transaction_id", "date_key", "flight_sk").join(
+        incoming.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    stored = txn.work(f"{fact}_stored", stored)
+    months = txn.parts_with(fact, incoming.select("date_key").union(stored.select("date_key")))
+    txn.replace(fact, upsert_latest(txn.read(fact, months), incoming, "transaction_id"), months)
+    flights = incoming.select("flight_sk").union(stored.select("flight_sk")).distinct()
+    ctx.touched.append(txn.read("dim_flight").join(flights, "flight_sk", "left_semi").select("flight_key"))
+    return months
+
+
 def load_sales(ctx: LoadContext, channel: str) -> None:
     feed_name = "agency_ticket_feed" if channel == "agency_sales" else "corporate_ticket_feed"
     fact = FACT_OF_CHANNEL[channel]
@@ -298,14 +316,24 @@ def load_sales(ctx: LoadContext, channel: str) -> None:
             "ticket_price", "taxes", "baggage_fees", "total_amount", "batch_id", "source_file", "source_row",
         )
     )
-    ctx.txn.replace(fact, upsert_latest(ctx.txn.read(fact), incoming, "transaction_id"))
-    loaded = loaded_per_batch(ctx.txn.read(fact), batches)
+    months = upsert_fact(ctx, fact, incoming)
+    loaded = loaded_per_batch(ctx.txn.read(fact, months), batches)
     _record(ctx, channel, cleaned, batches, loaded)
 
 
 # --------------------------------------------------------------------------- status events
 
 
+def store_events(txn: Transaction, events: DataFrame) -> set[int]:
+    """Append events to the log and bring their flights' last status up to date; returns the parts of these flights."""
+    txn.append("flight_status_events", events)
+    parts = txn.parts_with("flight_last_status", events)
+    known = txn.read("flight_last_status", parts)
+    last = latest_per_key(known.unionByName(events.select(known.columns)), "flight_key", known.columns[1:], ["event_time", "load_seq", "position"])
+    txn.replace("flight_last_status", last, parts)
+    return parts
+
+
 def load_status_events(ctx: LoadContext) -> None:
     feed = ctx.feeds.feed("status_feed")
     batches = _batches(ctx, feed, "flight_status_events")
@@ -317,8 +345,12 @@ def load_status_events(ctx: LoadContext) -> None:
         F.col("batch_id").alias("load_seq"), F.col("source_row").alias("position"), "source_file", "source_row",
     )
     key = ["flight_key", "event_time", "status"]
-    appended = ctx.txn.work("appended_events", append_first(ctx.txn.read("flight_status_events"), incoming, key))
-    ctx.txn.append("flight_status_events", appended)
+    # Only months that the files hold events of can have these events already.
+    incoming = ctx.txn.work("incoming_events", incoming)
+    log = ctx.txn.read("flight_status_events", ctx.txn.parts_with("flight_status_events", incoming))
+    appended = ctx.txn.work("appended_events", append_first(log, incoming, key))
+    store_events(ctx.txn, appended)
+    ctx.touched.append(appended.select("flight_key"))
     loaded = appended.groupBy("batch_id").agg(F.count("*").alias("rows_loaded"))
     _record(ctx, "flight_status_events", cleaned, batches, loaded)
 
@@ -334,6 +366,36 @@ def refresh_marts(ctx: LoadContext) -> tuple[DataFrame, DataFrame]:
     return ticket, ctx.txn.read("mart_sales_summary")
 
 
+def refresh_touched(ctx: LoadContext) -> None:
+    """Bring both marts up to date with what this load has changed; other flights' tickets keep their files.
+
+    Passengers, airlines and airports change nothing here: tickets and flights stay bound to the versions they were loaded with.
+    """
+    txn, mart = ctx.txn, "mart_passenger_ticket"
+    if not txn.tables.get(mart):
+        refresh_marts(ctx)
+        return
+    if not ctx.touched:
+        return
+    parts = txn.parts_with(mart, _union_all(ctx.touched))
+    flights = txn.read("dim_flight").select("flight_key").filter(F.expr(PART_OF[mart]).isin(parts))
+    _replace_tickets(txn, parts, ticket_mart_of_flights(txn.read, flights, ctx.threshold))
+
+
+def refresh_status(txn: Transaction, events: DataFrame, parts: set[int], threshold: int) -> None:
+    """Bring both marts up to date with new events, whose flights lie in ``parts``, from the last status alone."""
+    latest = txn.read("flight_last_status", parts).join(events.select("flight_key").distinct(), "flight_key", "left_semi")
+    _replace_tickets(txn, parts, with_new_status(txn.read("mart_passenger_ticket", parts), latest, threshold))
+
+
+def _replace_tickets(txn: Transaction, parts: set[int], tickets: DataFrame) -> None:
+    """Replace parts of the ticket mart, and change the summary by the difference."""
+    before = txn.read("mart_passenger_ticket", parts)
+    txn.replace("mart_passenger_ticket", tickets, parts)
+    after = txn.read("mart_passenger_ticket", parts)
+    txn.replace("mart_sales_summary", changed_summary(txn.read("mart_sales_summary"), before, after))
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for more in frames[1:]:
@@ -370,12 +432,12 @@ def run_load(spark: SparkSession, store: WarehouseStore, feeds: FeedTables, step
              reset: bool = False, refresh: bool = True, options: CleaningOptions = CleaningOptions(),
              threshold: int = DEFAULT_THRESHOLD_MINUTES, record_failure: bool = True,
              delivered: dict[str, list[str]] | None = None,
-             refused: list[tuple[str, str | None]] | None = None) -> DataFrame:
+             refused: list[tuple[str, str | None]] | None = None, rebuild_marts: bool = False) -> DataFrame:
     """Run load steps in order inside one transaction and commit; returns the new ledger rows.
 
-    Nothing becomes visible unless every step succeeds. After a failure the
-    store records one ``FAILED`` ledger row per file of the failing run and
-    re-raises; no table changes. ``delivered`` names the files of each step
+    The run is all or nothing. If it fails, its files are loaded again in halves, and halves of these, until
+    each file that fails is found: only these get a ``FAILED`` ledger row and change nothing else, all others
+    are loaded, and then the first failure is raised. Without ``record_failure`` it is raised at once. ``delivered`` names the files of each step
     where they are known beforehand. ``refused`` files (name, dataset) only get
     a ``FAILED`` ledger row.
     """
@@ -389,7 +451,7 @@ def run_load(spark: SparkSession, store: WarehouseStore, feeds: FeedTables, step
         for name in steps:
             STEPS[name](ctx)
         if refresh:
-            refresh_marts(ctx)
+            (refresh_marts if rebuild_marts else refresh_touched)(ctx)
         if refused:
             rows = [(ctx.next_batch_id + i, dataset, name, 0, 0, 0) for i, (name, dataset) in enumerate(refused)]
             ctx.next_batch_id += len(rows)
@@ -399,7 +461,10 @@ def run_load(spark: SparkSession, store: WarehouseStore, feeds: FeedTables, step
         txn.commit()
     except Exception:
         if record_failure:
-            _record_failure(spark, store, feeds, steps, previous, delivered or {})
+            for step in steps:
+                _load_in_halves(spark, store, feeds, step, delivered, options, threshold)
+            if refresh or refused:
+                run_load(spark, store, feeds, (), refresh=refresh, threshold=threshold, record_failure=False, refused=refused, rebuild_marts=True)
         raise
     return store.read("ingestion_batches").where(F.col("batch_id").between(*new_ids))
 
@@ -416,31 +481,58 @@ FEED_OF_STEP = {
 }
 
 
-def _record_failure(spark, store, feeds, steps, previous, delivered) -> None:
-    txn = store.begin()
-    rows, next_id = [], previous + 1
-    for step in steps:
-        if step not in FEED_OF_STEP:
-            continue
-        table, prefix = FEED_OF_STEP[step]
+class SomeFiles:
+    """Feeds cut down to some of their files; everything else is as in the feeds given."""
+
+    def __init__(self, feeds: FeedTables, names: list[str]):
+        self.feeds = feeds
+        self.names = names
+
+    def __getattr__(self, name: str):
+        return getattr(self.feeds, name)
+
+    def feed(self, name: str) -> DataFrame:
+        return self.feeds.feed(name).filter(F.col("source_file").isin(self.names))
+
+
+def _load_in_halves(spark: SparkSession, store: WarehouseStore, feeds: FeedTables, step: str,
+                    delivered: dict[str, list[str]] | None, options: CleaningOptions, threshold: int) -> None:
+    """Load the files of one step in as few commits as their failures allow, and record the files that fail."""
+    def load(some: FeedTables | SomeFiles, names: list[str] | None) -> None:
+        run_load(spark, store, some, (step,), refresh=False, options=options, threshold=threshold, record_failure=False,
+                 delivered={step: names} if names else None)
+
+    if step not in FEED_OF_STEP:
+        load(feeds, None)
+        return
+    table, prefix = FEED_OF_STEP[step]
+    try:
+        names = (delivered or {}).get(step) or sorted(
+            row[0] for row in feeds.feed(table).select("source_file").distinct().collect() if row[0].startswith(prefix or ""))
+    except Exception:
+        # The delivery itself is unreadable: one row for the whole feed.
+        _record_failure(spark, store, step, table)
+        return
+    waiting = [names]
+    while waiting:
+        some = waiting.pop()
         try:
-            files = feeds.raw(table)
-            if prefix:
-                files = files.where(F.col("source_file").startswith(prefix))
-            names = delivered.get(step) or sorted(r[0] for r in files.select("source_file").distinct().collect())
-        except Exception:  # the delivery itself is unreadable: one row for the whole feed
-            names = [table]
-        for name in names:
-            rows.append((next_id, step, name))
-            next_id += 1
-    failed = spark.createDataFrame(rows, "batch_id long, dataset_name string, source_filename string").select(
-        "*",
-        F.lit(txn.started_at).cast("timestamp_ntz").alias("started_at"),
-        F.localtimestamp().alias("completed_at"),
-        *[F.lit(0).cast("long").alias(c) for c in ("rows_received", "rows_loaded", "rows_rejected", "rows_repaired")],
-        F.lit("FAILED").alias("status"),
-    )
-    txn.append("ingestion_batches", failed)
+            load(SomeFiles(feeds, some), some)
+        except Exception:
+            if len(some) == 1:
+                _record_failure(spark, store, step, some[0])
+            else:
+                # The first half comes next, so files still apply in the order of their names.
+                waiting += [some[len(some) // 2 :], some[: len(some) // 2]]
+
+
+def _record_failure(spark: SparkSession, store: WarehouseStore, step: str, name: str) -> None:
+    """A ``FAILED`` ledger row for one file, in a commit of its own."""
+    txn = store.begin()
+    last = txn.read("ingestion_batches").agg(F.max("batch_id")).first()[0] or 0
+    ctx = LoadContext(spark, None, txn)
+    ctx.ledgers.append(ledger_rows(ctx, [(last + 1, step, name, 0, 0, 0)], "FAILED"))
+    write_logs(ctx)
     txn.commit()
 
 

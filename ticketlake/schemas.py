@@ -220,6 +220,28 @@ TABLES.update(
     }
 )
 
+# The last event of every flight by time, kept beside the log so that new events need not read it.
+TABLES["flight_last_status"] = _s(
+    ("flight_key", StringType()),
+    ("status", StringType()),
+    ("delay_minutes", IntegerType()),
+    ("event_time", TimestampNTZType()),
+    ("load_seq", LongType()),
+    ("position", LongType()),
+)
+
+# Tables stored in parts, each in a folder of its own, so that a load rewrites or reads only the parts it touches:
+# tickets by month of sale, events by month, and what depends on a flight by a hash of its key.
+FLIGHT_PARTS = 32
+_FLIGHT_PART = f"pmod(xxhash64(flight_key), {FLIGHT_PARTS})"
+PART_OF = {
+    "fact_corporate_sales": "date_key div 100",
+    "fact_agency_sales": "date_key div 100",
+    "flight_status_events": "year(event_time) * 100 + month(event_time)",
+    "flight_last_status": _FLIGHT_PART,
+    "mart_passenger_ticket": _FLIGHT_PART,
+}
+
 # Tables a load appends to; all others are rewritten whole by the job that owns them.
 APPEND_TABLES = (
     "ingestion_batches", "rejected_records", "repair_log", "flight_status_events",

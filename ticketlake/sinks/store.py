@@ -5,23 +5,32 @@ is overwritten or deleted. A commit then records, in one small manifest
 ``<root>/_commits/commit=<n>``, which snapshot folders make up each table.
 Readers take the latest manifest, so a load that fails before its commit
 leaves every table as it was. The store assumes a single writer at a time.
+
+Tables of ``schemas.PART_OF`` are written with one folder per part, and the
+manifest names these folders, so parts are replaced and read one by one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ticketlake.schemas import TABLES, conform
+from ticketlake.schemas import PART_OF, TABLES, conform
 
 # Tables written partitioned by batch (staging and the quarantine and repair logs).
 PARTITIONED = frozenset({"rejected_records", "repair_log", *[t for t in TABLES if t.startswith("stg_")]})
 
 
+def part_of(path: str) -> int:
+    """The part that a folder of a table stored in parts holds."""
+    return int(path.rsplit("part=", 1)[1])
+
+
 class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -99,18 +108,33 @@ class Transaction:
         self._n += 1
         return f"{self.store.root}/{name}/{self.id}-{self._n:04d}"
 
-    def read(self, table: str) -> DataFrame:
-        """Rows of ``table`` as this transaction sees them (its own writes included)."""
-        return self.store.read_paths(table, self.tables.get(table, []))
-
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Write ``df`` as the whole new content of ``table``."""
-        path = self._path(table)
-        conform(df, table).write.parquet(path)
-        self.tables[table] = [path]
+    def read(self, table: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """Rows of ``table``, or of some of its parts, as this transaction sees them (its own writes included)."""
+        paths = self.tables.get(table, [])
+        return self.store.read_paths(table, paths if parts is None else [p for p in paths if part_of(p) in parts])
+
+    def replace(self, table: str, df: DataFrame, parts: Iterable[int] | None = None) -> None:
+        """Write ``df`` as the whole new content of ``table``, or of these parts of it; other parts keep their files."""
+        kept = [] if parts is None else [p for p in self.tables.get(table, []) if part_of(p) not in parts]
+        self.tables[table] = [*kept, *self._write(table, df)]
+
+    def _write(self, table: str, df: DataFrame) -> list[str]:
+        """Write the rows of ``df`` to new folders and return these."""
+        path, rows = self._path(table), conform(df, table)
+        if table not in PART_OF:
+            rows.write.parquet(path)
+            return [path]
+        # Rebalancing gathers small parts into few files and splits parts that hold a large share of the rows.
+        rows = rows.withColumn("part", F.coalesce(F.expr(PART_OF[table]).cast("long"), F.lit(0))).hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(path)
+        written = self.spark.read.schema("part long").parquet(path).distinct().collect()
+        return [f"{path}/part={row.part}" for row in sorted(written)]
 
     def append(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Add the rows of ``df`` to ``table``."""
+        if table in PART_OF:
+            self.tables[table] = [*self.tables.get(table, []), *self._write(table, df)]
+            return
         path = self._path(table)
         writer = conform(df, table).write
         if partition_by:
@@ -118,9 +142,13 @@ class Transaction:
         writer.parquet(path)
         self.tables[table] = [*self.tables.get(table, []), path]
 
-    def reset(self) -> None:
-        """Empty every table (the old snapshots stay on disk, unreferenced)."""
-        self.tables = {table: [] for table in TABLES}
+    def parts_with(self, table: str, rows: DataFrame) -> set[int]:
+        """The parts of ``table`` that ``rows``, which have the columns it is parted by, fall into."""
+        return {int(row[0] or 0) for row in rows.select(F.expr(PART_OF[table])).distinct().collect()}
+
+    def reset(self, tables: Iterable[str] = tuple(TABLES)) -> None:
+        """Empty these tables, all by default (the old snapshots stay on disk, unreferenced)."""
+        self.tables |= {table: [] for table in tables}
 
     def work(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise an intermediate result below the transaction and read it back.
