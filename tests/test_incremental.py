@@ -106,3 +106,21 @@ def test_replayed_events_change_nothing_and_one_event_rewrites_one_part(spark, s
     jobs.warehouse_event_sink(spark, store)(batch, 0)
     assert {table: store.read(table).count() for table in tables} == counts
     assert_marts_as_rebuilt(store)
+
+
+LOADS = {
+    jobs.load_airline_feed: ["airlines"],
+    jobs.load_airport_feed: ["airports"],
+    jobs.load_passenger_feed: ["passengers", "passenger_updates"],
+    jobs.load_flight_feed: ["flights"],
+    jobs.load_corporate_sales: ["corporate_sales"],
+    jobs.load_agency_sales: ["agency_sales"],
+    jobs.load_status_feed: ["flight_status_events"],
+}
+
+
+@pytest.mark.parametrize("job", LOADS, ids=lambda job: job.__name__)
+def test_loading_one_feed_counts_as_in_a_full_build(spark, small_dir, job):
+    found = job(spark, small_dir)
+    built = jobs.warehouse_for(spark, small_dir).read("ingestion_batches").filter(F.col("dataset_name").isin(LOADS[job]))
+    assert rows(found) == rows(built.withColumnRenamed("source_filename", "source_file").select(found.columns))
