@@ -119,8 +119,8 @@ def test_benchmark_passages_are_found_despite_edits_and_case(spark):
     texts = [f"{sentences(8, 40)} {edited.upper()}, {sentences(9, 40)}", sentences(10, 200), None, "", "short phrase", items[0][1][:150]]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = documents(spark, texts)
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs, benchmark).collect()} == {(0, 1), (5, 1)}
-    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [1, 2, 3, 4]
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs, benchmark).collect()} == {(0, 1), (4, 2), (5, 1)}
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [1, 2, 3]
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 

@@ -1,16 +1,19 @@
 """Documents that contain benchmark passages, by q-gram filtering and banded alignment.
 
-Benchmark items are cut into overlapping passages of up to ``PASSAGE`` letters, so
-that a long item is found from a part of it. A region of a document holds a passage
-of m letters if at most k = m / 16 edits turn one into the other. By the q-gram
-lemma such a region shares at least m + 1 - q (k + 1) of the passage's q-grams, all
-of them close to one diagonal of the alignment matrix. So the search
-
-1. keeps the places where a window of the document has enough q-grams of any passage,
-2. counts shared q-grams per passage in overlapping bands of diagonals,
-3. aligns only bands that reach the bound, and only within the band.
-
-None of the steps can lose a region. Case, punctuation and spacing are ignored.
+A passage is any ``PASSAGE`` letters in a row of a benchmark item, or the whole of a
+shorter item. A region of a document holds a passage of m letters if at most k = m / 16
+edits turn one into the other. By the q-gram lemma such a region shares at least
+m + 1 - q (k + 1) of the passage's q-grams, all of them close to one diagonal of the
+alignment matrix. So the search
+
+1. keeps the places where a window of the document has enough q-grams of any item,
+2. counts shared q-grams per item in overlapping bands of diagonals, for passages from each letter on,
+3. aligns only passages that reach the bound, and only within the band.
+
+None of the steps can lose a region. Case, punctuation and spacing are ignored. Items
+under ``SHORTEST_ITEM`` letters are ordinary phrases, for which an edit makes another
+phrase: they are found word for word only. Items of fewer than ``Q`` letters are single
+words or numbers, which say nothing of where a text comes from, and match nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +32,11 @@ from ticketlake.llm.text_arrays import BASE, LOWER, chunks
 Q = 8
 PASSAGE = 96
 EDIT_SHARE = 16
-#: Shorter items are ordinary phrases that clean documents contain too.
 SHORTEST_ITEM = 40
-TABLE_BITS = 22
 #: Benchmark text sent to the tasks at a time.
 BLOCK_BYTES = 4 << 20
+#: Shared q-grams, and passages to align, that a task holds at a time.
+PAIRS, ALIGNED = 1 << 21, 4096
 
 #: Letters and digits as they count (A-Z lower-cased, all bytes above ASCII kept); everything else is a space.
 _FOLDED = np.where(np.array([i >= 128 or chr(i).isalnum() for i in range(256)]), LOWER, np.uint8(32))
@@ -47,106 +51,190 @@ def folded(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A table cell for the ``Q`` (a power of two) bytes from each position on."""
+    """A 64-bit hash of the ``Q`` (a power of two) bytes from each position on."""
     hashed, width = data.astype(np.uint64) + np.uint64(1), 1
     while width < Q and len(hashed) > width:
         hashed = hashed[:-width] * np.uint64(BASE) + (hashed[width:] ^ (hashed[width:] >> np.uint64(29)))
         width *= 2
-    if width < Q:
-        return np.zeros(0, dtype=np.int64)
-    return ((hashed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return hashed * np.uint64(0xD6E8FEB86659FD93) if width == Q else np.zeros(0, dtype=np.uint64)
+
 
+def aligned_edits(passage: np.ndarray, region: np.ndarray, band: int) -> np.ndarray:
+    """The fewest edits between the passage and any part of the region that starts within ``band`` letters of its start.
 
-def aligned_edits(passage: np.ndarray, region: np.ndarray, band: int) -> int:
-    """The fewest edits between the passage and any part of the region that starts within ``band`` letters of its start."""
-    # Row i holds the cells from i to i + width of the region; a part may start and end anywhere in the band.
-    width = band + 1
-    row = np.zeros(width, dtype=np.int64)
+    Many passages of one length are aligned at once if both arrays have a row for each.
+    """
+    # Step i holds the cells from i to i + width of the region; a part may start and end anywhere in the band.
+    width, letters = band + 1, passage.shape[-1]
+    row = np.zeros((*passage.shape[:-1], width), dtype=np.int64)
     steps = np.arange(width)
-    padded = np.concatenate([region, np.zeros(len(passage) + width, dtype=region.dtype)])
-    for i, letter in enumerate(passage):
-        change = row + (padded[i : i + width] != letter)
-        change[:-1] = np.minimum(change[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(change - steps) + steps
-    return int(row.min())
+    padded = np.concatenate([region, np.zeros((*region.shape[:-1], letters + width), dtype=region.dtype)], axis=-1)
+    for i in range(letters):
+        change = row + (padded[..., i : i + width] != passage[..., i, None])
+        change[..., :-1] = np.minimum(change[..., :-1], row[..., 1:] + 1)
+        row = np.minimum.accumulate(change - steps, axis=-1) + steps
+    return row.min(axis=-1)
+
+
+def _pairs_of(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value wanted, where its equals begin in the sorted ``known``, and how many there are."""
+    low = np.searchsorted(known, wanted)
+    return low, np.searchsorted(known, wanted, side="right") - low
+
+
+def _expanded(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.arange(counts.sum()) + np.repeat(low - (np.cumsum(counts) - counts), counts)
 
 
 @dataclass(frozen=True)
-class PassageIndex:
-    """The passages of some benchmark items, with the places of each q-gram."""
+class Grams:
+    """Sorted q-gram hashes with the item and offset of each, and a table that tells most other hashes apart at once."""
 
-    items: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    letters: np.ndarray
+    hashes: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+    shift: np.uint64
     known: np.ndarray
-    cells: np.ndarray
-    passages: np.ndarray
-    offsets: np.ndarray
+
+    @staticmethod
+    def build(hashes: list[np.ndarray]) -> Grams:
+        """``hashes`` has the q-grams of each item, in order."""
+        all_of = np.concatenate([np.zeros(0, dtype=np.uint64), *hashes])
+        order = np.argsort(all_of, kind="stable")
+        sizes = np.array([len(h) for h in hashes], dtype=np.int64)
+        item = np.repeat(np.arange(len(hashes)), sizes)
+        offset = np.arange(len(all_of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        # About 16 cells for each q-gram.
+        bits = max(len(all_of).bit_length() + 4, 10)
+        known = np.zeros(1 << bits, dtype=bool)
+        known[all_of >> np.uint64(64 - bits)] = True
+        return Grams(all_of[order], item[order], offset[order], np.uint64(64 - bits), known)
+
+    def may_hold(self, grams: np.ndarray) -> np.ndarray:
+        return self.known[grams >> self.shift]
+
+
+@dataclass(frozen=True)
+class PassageIndex:
+    """The letters of some benchmark items and the places of their q-grams. Of short items, only the first q-gram is kept."""
+
+    items: list[int]
+    letters: list[np.ndarray]
+    grams: Grams
+    phrase_items: list[int]
+    phrases: list[np.ndarray]
+    phrase_grams: Grams
 
     @staticmethod
     def build(items: list[tuple[int, str]]) -> PassageIndex:
-        owners, parts = [], []
+        long, short = [], []
         for item, text in items:
             raw = np.frombuffer(text.encode(), dtype=np.uint8)
             letters = np.frombuffer(folded(raw, np.array([0, len(raw)]))[0].tobytes().strip(), dtype=np.uint8)
-            if len(letters) >= SHORTEST_ITEM:
-                last = max(len(letters) - PASSAGE, 0)
-                for start in sorted({*range(0, last, PASSAGE // 2), last}):
-                    owners.append(item)
-                    parts.append(letters[start : start + PASSAGE])
-        lengths = np.array([len(p) for p in parts], dtype=np.int64)
-        grams = [gram_hashes(p) for p in parts]
-        cells = np.concatenate(grams) if grams else np.zeros(0, dtype=np.int64)
-        order = np.argsort(cells, kind="stable")
-        known = np.zeros(1 << TABLE_BITS, dtype=bool)
-        known[cells] = True
-        number = np.repeat(np.arange(len(parts)), [len(g) for g in grams])
-        offset = np.concatenate([np.arange(len(g)) for g in grams]) if grams else cells
-        return PassageIndex(np.array(owners, dtype=np.int64), np.cumsum(lengths) - lengths, lengths, np.concatenate(parts) if parts else np.zeros(0, np.uint8), known, cells[order], number[order], offset[order])
+            if len(letters) >= Q:
+                (long if len(letters) >= SHORTEST_ITEM else short).append((item, letters))
+        return PassageIndex(
+            [i for i, _ in long], [p for _, p in long], Grams.build([gram_hashes(p) for _, p in long]),
+            [i for i, _ in short], [p for _, p in short], Grams.build([gram_hashes(p[:Q]) for _, p in short]),
+        )
 
     def search(self, data: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
         """(text, item) -> fewest edits of a passage found, over the folded texts."""
         found: dict[tuple[int, int], int] = {}
         grams = gram_hashes(data)
-        if not len(grams) or not len(self.lengths):
-            return found
-        budgets = self.lengths // EDIT_SHARE
-        needed = self.lengths + 1 - Q * (budgets + 1)
-        hit = self.known[grams]
+        if len(grams) and self.phrases:
+            self._find_phrases(data, bounds, grams, found)
+        if len(grams) and self.letters:
+            self._find_passages(data, bounds, grams, found)
+        return found
+
+    def _find_phrases(self, data: np.ndarray, bounds: np.ndarray, grams: np.ndarray, found: dict[tuple[int, int], int]) -> None:
+        border = np.zeros(len(data) + 1, dtype=bool)
+        border[bounds] = True
+        places = np.flatnonzero(self.phrase_grams.may_hold(grams))
+        places = places[border[places] | (data[places - 1] == 32)]
+        low, counts = _pairs_of(self.phrase_grams.hashes, grams[places])
+        texts = np.searchsorted(bounds, places, side="right") - 1
+        for place, text, first, count in zip(places.tolist(), texts.tolist(), low.tolist(), counts.tolist(), strict=True):
+            for number in self.phrase_grams.item[first : first + count].tolist():
+                phrase = self.phrases[number]
+                end = place + len(phrase)
+                if end <= bounds[text + 1] and (border[end] or data[end] == 32) and np.array_equal(data[place:end], phrase):
+                    found[text, self.phrase_items[number]] = 0
+
+    def _find_passages(self, data: np.ndarray, bounds: np.ndarray, grams: np.ndarray, found: dict[tuple[int, int], int]) -> None:
+        sizes = np.minimum([len(p) for p in self.letters], PASSAGE)
+        budgets = sizes // EDIT_SHARE
+        needed = sizes + 1 - Q * (budgets + 1)
+        hit = self.grams.may_hold(grams)
         # A region is no longer than its passage and budget, so some window of that length has all the shared q-grams.
-        window = int((self.lengths + budgets).max())
+        window = int((sizes + budgets).max())
         running = np.concatenate([[0], np.cumsum(hit, dtype=np.int64), np.full(window, hit.sum())])
         dense = np.flatnonzero(running[window : window + len(grams)] - running[: len(grams)] >= needed.min())
         if not len(dense):
-            return found
+            return
         near = np.zeros(len(grams) + window + 1, dtype=np.int64)
         np.add.at(near, dense, 1)
         np.add.at(near, np.minimum(dense + window, len(near) - 1), -1)
         places = np.flatnonzero(hit & (np.cumsum(near)[: len(grams)] > 0))
-
-        low, high = np.searchsorted(self.cells, grams[places]), np.searchsorted(self.cells, grams[places], side="right")
-        counts = high - low
-        entry = np.arange(counts.sum()) + np.repeat(low - (np.cumsum(counts) - counts), counts)
-        passage, diagonal = self.passages[entry], np.repeat(places, counts) - self.offsets[entry] + PASSAGE
+        low, counts = _pairs_of(self.grams.hashes, grams[places])
+        places, low, counts = places[counts > 0], low[counts > 0], counts[counts > 0]
+
+        # Parts of the text with a bounded number of pairs. They overlap by a window, so each region lies whole in one.
+        total, first = np.cumsum(counts), 0
+        while first < len(places):
+            end = int(np.searchsorted(total, total[first] + PAIRS))
+            end = max(end, int(np.searchsorted(places, places[first] + 2 * window)))
+            part = slice(first, end)
+            self._align(data, bounds, np.repeat(places[part], counts[part]), _expanded(low[part], counts[part]), (sizes, budgets, needed), found)
+            first = end if end >= len(places) else int(np.searchsorted(places, places[end] - window))
+
+    def _align(self, data: np.ndarray, bounds: np.ndarray, places: np.ndarray, entries: np.ndarray, limits: tuple[np.ndarray, ...], found: dict[tuple[int, int], int]) -> None:
+        """Count the pairs of a place in the texts and a q-gram of an item by band, and align what reaches the bound."""
+        sizes, budgets, needed = limits
+        items, offsets = self.grams.item[entries], self.grams.offset[entries]
+        texts = np.searchsorted(bounds, places, side="right") - 1
+        longest = max(len(p) for p in self.letters)
         # Bands of 16 diagonals start every 8, so k + 1 <= 7 neighbouring diagonals always share one.
-        span = (len(data) + 2 * PASSAGE) // 8 + 2
-        keys, seen = np.unique(np.concatenate([passage * span + diagonal // 8, passage * span + diagonal // 8 + 1]), return_counts=True)
-        for key in keys[seen >= needed[keys // span]]:
-            number, start = int(key // span), int(key % span) * 8 - 8 - PASSAGE
-            text = int(np.searchsorted(bounds, max(start, 0) + self.lengths[number] // 2, side="right")) - 1
-            budget, pair = int(budgets[number]), (text, int(self.items[number]))
-            if text >= len(bounds) - 1 or found.get(pair) == 0:
+        span = (int(np.diff(bounds).max()) + longest) // 8 + 2
+        band = (texts * len(self.items) + items) * span + (places - bounds[texts] - offsets + longest) // 8
+        band, offsets, items = np.concatenate([band, band + 1]), np.tile(offsets, 2), np.tile(items, 2)
+        order = np.lexsort((offsets, band))
+        band, offsets, items = band[order], offsets[order], items[order]
+        group = np.cumsum(np.concatenate([[0], band[1:] != band[:-1]]))
+        # How many shared q-grams lie within one passage's length from each one on.
+        position = group * (longest + PASSAGE) + offsets
+        shared = np.searchsorted(position, position + sizes[items] - Q + 1) - np.arange(len(position))
+        enough = np.flatnonzero(shared >= needed[items])
+        if not len(enough):
+            return
+        for members in np.split(enough, np.flatnonzero(np.diff(group[enough])) + 1):
+            number, key = int(items[members[0]]), int(band[members[0]])
+            text, budget, size = key // span // len(self.items), int(budgets[number]), int(sizes[number])
+            pair, letters = (text, self.items[number]), self.letters[number]
+            if found.get(pair) == 0:
                 continue
-            begin = start - budget
-            region = data[max(begin, bounds[text]) : min(start + 16 + int(self.lengths[number]) + budget, bounds[text + 1])]
-            # The band may begin before the text does. No folded text holds a zero, so the padding matches nothing.
-            region = np.concatenate([np.zeros(max(int(bounds[text]) - begin, 0), dtype=region.dtype), region])
-            letters = self.letters[self.starts[number] : self.starts[number] + self.lengths[number]]
-            edits = aligned_edits(letters, region, 16 + 2 * budget)
-            if edits <= budget:
-                found[pair] = min(edits, found.get(pair, edits))
-        return found
+            # At most Q * budget letters of a passage come before its first shared q-gram.
+            last = len(letters) - size
+            change = np.zeros(last + 2, dtype=np.int64)
+            np.add.at(change, np.clip(offsets[members] - Q * budget, 0, last), 1)
+            np.add.at(change, np.minimum(offsets[members], last) + 1, -1)
+            starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+            # The likeliest passage first: a word-for-word copy needs no other.
+            likeliest = np.minimum(offsets[members[shared[members].argmax()]], last)
+            diagonal = key % span * 8 - 8 - longest - budget
+            for some in ([likeliest], *(starts[i : i + ALIGNED] for i in range(0, len(starts), ALIGNED))):
+                begin, end = int(some[0]) + diagonal, int(some[-1]) + diagonal + size + 16 + 2 * budget
+                inside = data[bounds[text] :][max(begin, 0) : max(min(end, int(bounds[text + 1] - bounds[text])), 0)]
+                # The band may reach beyond the text. No folded text holds a zero, so the padding matches nothing.
+                region = np.zeros(end - begin, dtype=data.dtype)
+                region[max(-begin, 0) :][: len(inside)] = inside
+                rows = np.asarray(some) - some[0]
+                edits = int(aligned_edits(sliding_window_view(letters, size)[some], sliding_window_view(region, size + 16 + 2 * budget)[rows], 16 + 2 * budget).min())
+                if edits <= budget:
+                    found[pair] = min(edits, found.get(pair, edits))
+                if edits == 0:
+                    break
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
