@@ -1,20 +1,23 @@
 """A class-based bigram language model over the corpus, and the texts' probabilities under it.
 
-The probability of a word is that of its class after the previous word's class, times that
-of the word within its class. Classes come from exchange clustering: every item
-moves to the class that makes the corpus most probable, over and over. Items are the
-``FREQUENT`` most frequent words, and groups of all other words that end in the
-same letters, so each word has a class that any task can tell from the word alone.
-
-Word and class counts cover every text learned from. What a task holds is bounded: the
-bigram counts of items, and the counts of the ``HEAD`` most frequent words. Rarer words are
-looked up by a join.
+The probability of a word is that of its class after the class of the word before it, times
+that of the word within its class. Classes come from exchange clustering, in two steps:
+
+1. Items move to the class that makes the corpus most probable, over and over. Items are the
+   ``FREQUENT`` most frequent words, and groups of all other words that end in the same letters.
+2. Every other word of the corpus then moves to its own best class, from counts of the classes
+   that its occurrences follow. This runs as a job over the whole vocabulary.
+
+As the word before, a word counts by the class of its item, which any task can tell from the
+word alone; so does a word that was never seen. Word and class counts cover every text learned
+from. What a task holds is bounded: the bigram counts of items, and the counts and classes of
+the ``HEAD`` most frequent words. Rarer words are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -36,6 +39,10 @@ CLASSES = 48
 SWEEPS = 8
 #: Distinct words a task collects before it passes their counts on.
 FLUSH = 500_000
+#: Words a task scores at a time.
+SCORED = 200_000
+#: How many occurrences the habits of a word's ending count for when its class is chosen.
+HABIT = 2.0
 
 
 class ItemOf(dict):
@@ -45,6 +52,14 @@ class ItemOf(dict):
         return FREQUENT + crc32(word[-3:]) % ENDINGS
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 def words_of(column: pa.Array) -> Iterator[list[bytes]]:
     """The words of each text, A-Z lower-cased. bytes.split() cuts at space, tab, LF, VT, FF and CR, and at nothing else."""
     for text in column.cast(pa.large_binary()):
@@ -140,9 +155,68 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS)
     return owner
 
 
+def _item_classes(item_of: dict[bytes, int], owner: np.ndarray, words: Iterable[bytes]) -> np.ndarray:
+    return owner[np.fromiter(map(ItemOf(item_of).__getitem__, words), dtype=np.int64)]
+
+
+def word_contexts(texts: DataFrame, item_of: dict[bytes, int], owner: np.ndarray) -> DataFrame:
+    """(word, contexts): how often each word follows each class, as up to ``CLASSES`` pairs (before, n)."""
+    name = texts.columns[0]
+    sent = texts.sparkSession.sparkContext.broadcast((item_of, owner))
+
+    def counted(number: Numbers, waiting: list[int]) -> pa.RecordBatch:
+        sequence = np.array(waiting, dtype=np.int64)
+        pairs, n = np.unique(sequence[1:] * CLASSES + _item_classes(*sent.value, number)[sequence[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(number, pa.binary()).take(pa.array(pairs // CLASSES)), pa.array(pairs % CLASSES), pa.array(n)], names=["word", "before", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = Numbers()
+        waiting = [number[END_WORD]]
+        for batch in batches:
+            for words in words_of(batch.column(name)):
+                waiting.extend(map(number.__getitem__, words))
+                waiting.append(0)
+                if len(waiting) > 2 * FLUSH:
+                    yield counted(number, waiting)
+                    number = Numbers()
+                    waiting = [number[END_WORD]]
+        yield counted(number, waiting)
+
+    pairs = texts.mapInArrow(count, "word binary, before long, n long").groupBy("word", "before").agg(F.sum("n").alias("n"))
+    return pairs.groupBy("word").agg(F.collect_list(F.struct("before", "n")).alias("contexts"))
+
+
+def word_classes(contexts: DataFrame, item_of: dict[bytes, int], owner: np.ndarray, bigrams: np.ndarray) -> DataFrame:
+    """(word, n, class, contexts): each word's count and best class. The items' own words keep the class of their item."""
+    member = np.eye(CLASSES)[owner]
+    habits = bigrams.T @ member
+    table = habits.T @ member + 0.5
+    # Words gain by a class as often as it follows the classes before them, beyond its size. No word joins the end.
+    gain = np.log(table / table.sum(axis=0))[:, :-1]
+    habits = HABIT * (habits + 1 / CLASSES) / (habits.sum(axis=1, keepdims=True) + 1)
+    sent = contexts.sparkSession.sparkContext.broadcast((item_of, owner, gain, habits))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, classes, gains, usual = sent.value
+        for batch in batches:
+            words, lists = batch.column("word").to_pylist(), batch.column("contexts")
+            items = np.fromiter(map(ItemOf(known).__getitem__, words), dtype=np.int64, count=len(words))
+            row = np.repeat(np.arange(len(words)), np.diff(lists.offsets.to_numpy()))
+            before, n = (c.to_numpy() for c in lists.flatten().flatten())
+            counts = np.zeros((len(words), CLASSES))
+            counts[row, before] = n
+            best = np.where((items < FREQUENT) | (items == END), classes[items], ((counts + usual[items]) @ gains).argmax(axis=1))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(counts.sum(axis=1).astype(np.int64)), pa.array(best), lists], names=["word", "n", "class", "contexts"])
+
+    return contexts.mapInArrow(choose, "word binary, n long, class long, contexts array<struct<before:long,n:long>>")
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """Log10 probabilities: ``steps[a, b]`` of an item of class b after class a, less the log10 size of b."""
+    """Log10 probabilities: ``steps[a, b]`` of a word of class b after class a, less the log10 size of b.
+
+    ``head`` has count * ``CLASSES`` + class for each of the most frequent words.
+    """
 
     item_of: dict[bytes, int]
     owner: np.ndarray
@@ -154,32 +228,68 @@ class ClassModel:
 
 
 def fit(spark: SparkSession, texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of a text column, and the counts (word, n) of the words outside its head."""
+    """The model of a text column, and the words outside its head as (word, n, class)."""
     counts = materialize(spark, word_counts(texts), "vocabulary")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    ranked = counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()
-    head = {bytes(r.word): r.n for r in ranked}
-    frequent = [w for w in head if w != END_WORD][:FREQUENT]
-    item_of = {word: i for i, word in enumerate(frequent)} | {END_WORD: END}
+    most = [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT + 1).collect()]
+    item_of = {word: i for i, word in enumerate([w for w in most if w != END_WORD][:FREQUENT])} | {END_WORD: END}
     found = item_bigrams(texts, item_of).toArrow()
     bigrams = np.zeros(ITEMS * ITEMS)
     bigrams[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     bigrams = bigrams.reshape(ITEMS, ITEMS)
     owner = exchange(bigrams)
-    member = np.eye(CLASSES)[owner]
-    table = member.T @ bigrams @ member
+
+    words = materialize(spark, word_classes(word_contexts(texts, item_of, owner), item_of, owner, bigrams), "word_classes")
+    table = np.zeros((CLASSES, CLASSES))
+    for row in words.select("class", F.explode("contexts").alias("c")).groupBy("c.before", "class").agg(F.sum("c.n").alias("n")).collect():
+        table[row["before"], row["class"]] = row["n"]
     chance = (table + 0.5) / (table.sum(axis=1, keepdims=True) + 0.5 * CLASSES)
     steps = np.log10(chance) - np.log10(np.maximum(table.sum(axis=0), 1))
     # Absolute discounting: what seen words give up goes to as many unseen words in each class.
     discount = (total[2] + 1) / (total[2] + 2 * total[3] + 2)
+
+    words = words.select("word", "n", "class")
+    ranked = words.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
+    head = dict(zip(ranked.column("word").to_pylist(), (ranked.column("n").to_numpy() * CLASSES + ranked.column("class").to_numpy()).tolist(), strict=True))
     # Ties at the head's end are cut by word order, so the rest is told by the same order.
-    rest = counts.limit(0)
+    rest = words.limit(0)
     if len(ranked) == HEAD:
-        last = ranked[-1]
-        rest = counts.filter((F.col("n") < last.n) | ((F.col("n") == last.n) & (F.col("word") > F.lit(bytes(last.word)))))
+        word, n = ranked.column("word")[-1].as_py(), ranked.column("n")[-1].as_py()
+        rest = words.filter((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > F.lit(word))))
     return ClassModel(item_of, owner, steps, head, discount, total[0], total[1]), rest
 
 
+_OTHERS = pa.struct([("word", pa.binary()), ("before", pa.int64()), ("times", pa.int64()), ("unseen", pa.float64())])
+
+
+def _scores(model: ClassModel, texts: list[list[bytes]]) -> dict[str, pa.Array]:
+    """Sums over the head's words of each text (with its end), and the other words for a join.
+
+    Of those, ``unseen`` is the step to the class that the word has if it was never seen.
+    """
+    number = Numbers()
+    words = np.fromiter((number[w] for text in texts for w in text), dtype=np.int64)
+    lengths = np.array([len(text) for text in texts])
+    first, text = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(texts)), lengths)
+    context = _item_classes(model.item_of, model.owner, number)
+    entry = np.fromiter((model.head.get(w, -1) for w in number), dtype=np.int64, count=len(number))
+    # Each text ends with an end, so the one before it is that of the text before.
+    before = np.concatenate([model.owner[-1:], context[words[:-1]]])
+    step = model.steps[before, np.where(entry < 0, context, entry % CLASSES)[words]]
+    seen, known = np.maximum(entry // CLASSES, 1)[words], entry[words] >= 0
+    pairs, times = np.unique((text[~known] * len(number) + words[~known]) * CLASSES + before[~known], return_counts=True)
+    word, previous = pairs // CLASSES % len(number), pairs % CLASSES
+    others = pa.StructArray.from_arrays([pa.array(number, pa.binary()).take(pa.array(word)), pa.array(previous), pa.array(times), pa.array(model.steps[previous, context[word]])], fields=list(_OTHERS))
+    ends = np.searchsorted(pairs // CLASSES // len(number), np.arange(len(texts) + 1))
+    return {
+        "n_tokens": pa.array(lengths),
+        "n_known": pa.array(np.add.reduceat(known.astype(np.int64), first)),
+        "base_score": pa.array(np.add.reduceat(np.where(known, np.log10(seen + 1), 0), first) - lengths * np.log10(model.tokens + model.types + 1)),
+        "score": pa.array(np.add.reduceat(np.where(known, step + np.log10(seen - model.discount), 0), first)),
+        "others": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others),
+    }
+
+
 def score_texts(spark: SparkSession, docs: DataFrame, model: ClassModel, rest: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, plus n_tokens, n_known, base_score (add-one unigrams) and score (the class model), in log10.
 
@@ -189,36 +299,30 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: ClassModel, rest: D
     # As one struct, the document's own columns cannot clash with those added here.
     document = F.struct(*(c for c in docs.columns if c not in (text, "n_tokens", *more))).alias("document")
     sent = spark.sparkContext.broadcast(model)
-    fields = "task long, row long, n_tokens long, n_known long, base_score double, score double, others array<struct<word:binary,times:long>>"
+    fields = "task long, row long, n_tokens long, n_known long, base_score double, score double, others array<struct<word:binary,before:long,times:long,unseen:double>>"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, item = sent.value, ItemOf(sent.value.item_of)
-        head, floor = known.head, np.log10(known.tokens + known.types + 1)
         task, row = TaskContext.get().partitionId(), 0
         for batch in batches:
-            out = {name: [] for name in ("task", "row", "n_tokens", "n_known", "base_score", "score", "others")}
+            first, waiting, size = 0, [], 0
             for words in words_of(batch.column("text")):
-                words.append(END_WORD)
-                classes = known.owner[np.fromiter(map(item.__getitem__, words), dtype=np.int64, count=len(words))]
-                path = known.steps[np.concatenate([known.owner[-1:], classes[:-1]]), classes].sum()
-                seen = np.fromiter((head.get(w, 0) for w in words), dtype=np.float64, count=len(words))
-                other = Counter(w for w, n in zip(words, seen.tolist(), strict=True) if not n)
-                seen = seen[seen > 0]
-                values = (task, row, len(words), len(seen), np.log10(seen + 1).sum() - len(words) * floor, path + np.log10(seen - known.discount).sum(), [{"word": w, "times": n} for w, n in other.items()])
-                for column, value in zip(out.values(), values, strict=True):
-                    column.append(value)
-                row += 1
-            types = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
-            yield pa.RecordBatch.from_arrays([batch.column("document"), *(pa.array(v, t) for v, t in zip(out.values(), types, strict=True))], names=["document", *out])
+                waiting.append([*words, END_WORD])
+                size += len(words) + 1
+                if size >= SCORED or first + len(waiting) == batch.num_rows:
+                    scores = _scores(sent.value, waiting)
+                    numbers = np.arange(row, row + len(waiting))
+                    yield pa.RecordBatch.from_arrays([batch.column("document").slice(first, len(waiting)), pa.array(np.full(len(waiting), task)), pa.array(numbers), *scores.values()], names=["document", "task", "row", *scores])
+                    row, first, waiting, size = row + len(waiting), first + len(waiting), [], 0
 
     rows = docs.select(document, F.col(text).alias("text"))
     scored = materialize(spark, rows.mapInArrow(read, f"document {rows.dtypes[0][1]}, {fields}"), "scored")
     looked_up = scored.select("task", "row", F.explode("others").alias("other")).select("task", "row", "other.*").join(rest, "word", "left")
     times = F.col("times")
+    step = F.coalesce(F.get(F.lit(model.steps.ravel()), (F.col("before") * CLASSES + F.col("class")).cast("int")), "unseen")
     sums = looked_up.groupBy("task", "row").agg(
         F.sum(F.when(F.col("n").isNotNull(), times).otherwise(0)).alias("more_known"),
         F.sum(times * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
-        F.sum(times * F.log10(F.coalesce(F.col("n") - model.discount, F.lit(model.discount)))).alias("more_score"),
+        F.sum(times * (step + F.log10(F.coalesce(F.col("n") - model.discount, F.lit(model.discount))))).alias("more_score"),
     )
     joined = scored.drop("others").join(sums, ["task", "row"], "left")
     return joined.select("document.*", "n_tokens", *((F.col(c) + F.coalesce(m, F.lit(0))).alias(c) for c, m in more.items()))
