@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ticketlake.llm import class_model
@@ -32,8 +33,17 @@ def test_contexts_count_each_word_after_each_class(spark):
         words = [END_WORD, *(w.encode() for w in (text or "").split()), END_WORD]
         expected.update((w, int(owner[item[p]])) for p, w in zip(words, words[1:], strict=False))
     found = class_model.word_contexts(frame(spark, texts).select("text"), item_of, owner).collect()
-    assert {(bytes(r.word), c.before): c.n for r in found for c in r.contexts} == expected
-    assert len(found) == len({w for w, _ in expected})
+    assert {(bytes(r.word), r.before): r.n for r in found} == expected
+    assert len(found) == len(expected)
+
+
+def test_words_are_whole_at_any_batch_size():
+    rows = pa.record_batch({"word": pa.array([b"a", b"a", b"b", b"c", b"c", b"c", b"d"]), "before": pa.array(range(7))})
+    for size in range(1, 9):
+        batches = [rows.slice(0, 0), *(rows.slice(i, size) for i in range(0, 7, size))]
+        words = [batch.column("before").to_pylist()[a:b] for batch, firsts in class_model._whole_words(iter(batches)) for a, b in zip(firsts, [*firsts[1:], batch.num_rows], strict=True)]
+        assert words == [[0, 1], [2], [3, 4, 5], [6]]
+    assert not list(class_model._whole_words(iter([])))
 
 
 def test_rare_words_join_the_class_of_words_used_alike(spark, monkeypatch):

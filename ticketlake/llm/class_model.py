@@ -23,6 +23,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +161,7 @@ def _item_classes(item_of: dict[bytes, int], owner: np.ndarray, words: Iterable[
 
 
 def word_contexts(texts: DataFrame, item_of: dict[bytes, int], owner: np.ndarray) -> DataFrame:
-    """(word, contexts): how often each word follows each class, as up to ``CLASSES`` pairs (before, n)."""
+    """(word, before, n): how often each word follows each class."""
     name = texts.columns[0]
     sent = texts.sparkSession.sparkContext.broadcast((item_of, owner))
 
@@ -182,8 +183,28 @@ def word_contexts(texts: DataFrame, item_of: dict[bytes, int], owner: np.ndarray
                     waiting = [number[END_WORD]]
         yield counted(number, waiting)
 
-    pairs = texts.mapInArrow(count, "word binary, before long, n long").groupBy("word", "before").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(F.collect_list(F.struct("before", "n")).alias("contexts"))
+    return texts.mapInArrow(count, "word binary, before long, n long").groupBy("word", "before").agg(F.sum("n").alias("n"))
+
+
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches of rows sorted by word, cut between words, with the first row of each word."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.concat_batches([held, batch]) if held else batch
+        firsts = _first_rows(rows)
+        held = rows.slice(firsts[-1])
+        if len(firsts) > 1:
+            yield rows.slice(0, firsts[-1]), firsts[:-1]
+    if held:
+        yield held, _first_rows(held)
+
+
+def _first_rows(rows: pa.RecordBatch) -> np.ndarray:
+    words = rows.column("word")
+    changes = pc.not_equal(words.slice(1), words.slice(0, len(words) - 1)).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.flatnonzero(changes) + 1])
 
 
 def word_classes(contexts: DataFrame, item_of: dict[bytes, int], owner: np.ndarray, bigrams: np.ndarray) -> DataFrame:
@@ -198,16 +219,19 @@ def word_classes(contexts: DataFrame, item_of: dict[bytes, int], owner: np.ndarr
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, classes, gains, usual = sent.value
-        for batch in batches:
-            words, lists = batch.column("word").to_pylist(), batch.column("contexts")
+        for batch, firsts in _whole_words(batches):
+            word = batch.column("word").take(pa.array(firsts))
+            words, ends = word.to_pylist(), np.append(firsts, batch.num_rows)
             items = np.fromiter(map(ItemOf(known).__getitem__, words), dtype=np.int64, count=len(words))
-            row = np.repeat(np.arange(len(words)), np.diff(lists.offsets.to_numpy()))
-            before, n = (c.to_numpy() for c in lists.flatten().flatten())
             counts = np.zeros((len(words), CLASSES))
-            counts[row, before] = n
+            counts[np.repeat(np.arange(len(words)), np.diff(ends)), batch.column("before").to_numpy()] = batch.column("n").to_numpy()
             best = np.where((items < FREQUENT) | (items == END), classes[items], ((counts + usual[items]) @ gains).argmax(axis=1))
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(counts.sum(axis=1).astype(np.int64)), pa.array(best), lists], names=["word", "n", "class", "contexts"])
+            pairs = pa.StructArray.from_arrays([batch.column("before"), batch.column("n")], names=["before", "n"])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+            yield pa.RecordBatch.from_arrays([word, pa.array(counts.sum(axis=1).astype(np.int64)), pa.array(best), lists], names=["word", "n", "class", "contexts"])
 
+    # Sorted, a word's rows (one for each class at most) come together without a list of them being shuffled.
+    contexts = contexts.repartition("word").sortWithinPartitions("word")
     return contexts.mapInArrow(choose, "word binary, n long, class long, contexts array<struct<before:long,n:long>>")
 
 
