@@ -1,5 +1,9 @@
-"""Line numbers of CSV files survive file splits."""
+"""Line numbers and quoted line breaks of CSV files survive file splits."""
 
+import csv
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from ticketlake.sources.csv_files import read_csv_records, read_lines
@@ -25,3 +29,26 @@ def test_lines_and_records_keep_file_order(spark, tmp_root):
         assert rows[2]["Missing"] is None
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("split", [64, 1000, 1 << 20])
+def test_quoted_line_breaks_at_any_split_size(spark, tmp_root, split):
+    # Made-up records with line breaks, commas and quotes in their fields, and plain quotes outside quoted fields.
+    draw = random.Random(3)
+    pieces = ["a", "b,c", 'd"e', "f\ng", "\n\n", "h\r\ni", '"', "", 'j",\n"k']
+    path = f"{tmp_root}/quoted_{split}.csv"
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("id,text,note\r\n")
+        for i in range(300):
+            text = "".join(draw.choice(pieces) for _ in range(draw.randrange(4)))
+            plain = draw.choice(['5" pipe', 'y""', "z", ""])
+            fh.write(f'{i},"{text.replace(chr(34), chr(34) * 2)}",{plain}' + draw.choice(["\n", "\r\n", "\n\n"]))
+    with open(path, encoding="utf-8", newline="") as fh:
+        records = [tuple(r) for r in csv.reader(fh) if r][1:]
+    assert len(records) == 300
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    try:
+        found = read_csv_records(spark, path, ["id", "text", "note"]).orderBy("source_row").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r)[1:] for r in found] == [(n, *r) for n, r in enumerate(records, 2)]
