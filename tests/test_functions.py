@@ -136,3 +136,13 @@ def test_status_and_eligibility(spark):
         (False, "No qualifying flight disruption was recorded."),
         (False, "Not eligible because the flight was on time."),
     ]
+
+
+def test_parsing_works_out_each_text_once(spark, capsys):
+    df = spark.createDataFrame([("05-Mar-24", "-0.004"), ("0000-01-01", "-1")], "day string, price string")
+    out = df.select(parse_date("day")[0].alias("day"), parse_money("price")[0].alias("price"))
+    assert [tuple(r) for r in out.collect()] == [(dt.date(2024, 3, 5), Decimal("0.00")), (None, None)]
+    capsys.readouterr()
+    out.explain()
+    # Four date layouts and two forms of an amount.
+    assert capsys.readouterr().out.count("RLIKE") <= 6
