@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ticketlake.operators.rules import Chain, Duplicate, Fix, Rule, run_chain
+from ticketlake.plans.cleaning import _known
 from ticketlake.sources.lines import ragged_scan, split_csv_line, wrapped_scan
 from ticketlake.sources.tables import prove_small
 
@@ -72,3 +73,25 @@ def test_wrapped_scan_unwraps_whole_lines(spark):
     assert rows[2]["name"] == "Doe, Jane"
     assert rows[3]["field_count"] == 1 and rows[3]["raw"] == '"-- page break --"'
     assert rows[4]["tier"] == "Silver"
+
+
+def test_rows_are_not_shuffled_to_find_repeated_and_unknown_keys(spark, capsys, tmp_root):
+    written = []
+
+    def stage(df):
+        written.append(f"{tmp_root}/{len(written)}")
+        df.write.parquet(written[-1])
+        return spark.read.parquet(written[-1])
+
+    rows = spark.createDataFrame([("f", 1, 7, "A"), ("f", 2, 7, "B"), ("f", 3, 7, "A"), ("g", 1, 7, None), ("g", 2, 8, "A")],
+                                 "source_file string, source_row long, id long, flight string")
+    keys = spark.createDataFrame([("A",), ("C",), (None,)], "flight string")
+    known = _known(rows, F.col("flight"), keys, "flight", "known", stage)
+    chain = Chain([Rule(~F.col("known"), F.lit("unknown")), Duplicate("id", F.lit("repeated"))])
+    out = run_chain(known, chain, stage).select("source_file", "source_row", "reason")
+    assert sorted(map(tuple, out.collect())) == [
+        ("f", 1, None), ("f", 2, "unknown"), ("f", 3, "repeated"), ("g", 1, "unknown"), ("g", 2, None)]
+    capsys.readouterr()
+    out.explain()
+    known.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
