@@ -135,3 +135,10 @@ def test_wrong_total_and_lost_ticket_are_reported(spark):
     broken = reader(spark, rows)
     assert {r["table_name"]: r["mismatches"] for r in reports.amount_mismatches(broken).collect()} == {"fact_corporate_sales": 1, "fact_agency_sales": 0}
     assert not reports.mart_reconciliation(broken).first()["balanced"]
+
+
+def test_names_join_tickets_after_the_last_shuffle(read, capsys):
+    marts.ticket_mart(read).explain()
+    plan = capsys.readouterr().out.splitlines()
+    gathered = next(i for i, line in enumerate(plan) if "REBALANCE_PARTITIONS_BY_COL" in line)
+    assert sum("Join" in line and "_airport_sk" in line for line in plan[:gathered]) == 2

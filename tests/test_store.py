@@ -35,3 +35,13 @@ def test_appends_accumulate_and_forks_share(spark, tmp_root):
     txn.commit()
     assert fork.read("ingestion_batches").count() == 4
     assert WarehouseStore(spark, f"{tmp_root}/wh").read("ingestion_batches").count() == 3
+
+
+def test_joins_with_a_table_never_written_are_left_out(spark, tmp_root, capsys):
+    store = WarehouseStore(spark, tmp_root)
+    flights = spark.range(3).selectExpr("cast(id as string) AS flight_key")
+    known = flights.join(store.read("dim_flight"), "flight_key", "left_anti")
+    assert known.count() == 3
+    capsys.readouterr()
+    known.explain()
+    assert "Join" not in capsys.readouterr().out
