@@ -95,3 +95,29 @@ def test_rows_are_not_shuffled_to_find_repeated_and_unknown_keys(spark, capsys,
     out.explain()
     known.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_rows_are_written_once_with_their_reason_and_repairs(spark, tmp_root):
+    written = []
+
+    def stage(df):
+        path = f"{tmp_root}/once-{len(written)}"
+        df.write.parquet(path)
+        written.append(spark.read.parquet(path))
+        return written[-1]
+
+    rows = spark.createDataFrame([(1, 7, True, True), (2, 7, True, True), (3, 7, False, True), (4, 7, True, False), (5, 8, True, False)],
+                                 "source_row long, id long, early boolean, late boolean").withColumn("source_file", F.lit("f"))
+
+    def note(field):
+        return Fix(field, F.lit("o"), F.lit("n"), F.lit("noted"), F.lit(True))
+
+    chain = Chain([note("a"), Rule(~F.col("early"), F.lit("early")), note("b"), Duplicate("id", F.concat(F.lit("repeats "), F.col("id"))),
+                   note("c"), Rule(~F.col("late"), F.lit("late")), note("d")])
+    values = {"source_file": F.col("source_file"), "source_row": F.col("source_row"), "number": F.col("id")}
+    out = run_chain(rows, chain, stage, values)
+    got = {r["source_row"]: (r["number"], r["reason"], "".join(x["field"] for x in r["repairs"])) for r in out.collect()}
+    assert got == {1: (7, None, "abcd"), 2: (7, "repeats 7", "ab"), 3: (7, "early", "a"), 4: (7, "repeats 7", "ab"), 5: (8, "late", "abc")}
+    # One write of the rows, without what the rules needed, and one of the repeated keys.
+    assert {"number", "reason", "repairs"} <= set(written[0].columns) and "early" not in written[0].columns
+    assert len(written) == 2 and written[1].count() == 1
