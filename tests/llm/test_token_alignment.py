@@ -103,3 +103,14 @@ def test_empty_table_and_clashing_columns(spark, files):
     assert found.columns == ["doc_id", "text", "pairs", "alignment"]
     assert (found.first().alignment.n_groups, len(found.first().alignment.pairs)) == (2, 2)
     assert token_alignment.align_tokens(docs.limit(0), *files).count() == 0
+
+
+def test_new_words_are_encoded_together_and_short_ones_once(monkeypatch):
+    calls = []
+    words = token_alignment.KnownWords(lambda some: calls.append(sorted(some)) or [[len(word)] for word in some])
+    long = "x" * 60
+    assert words.ids(["a", "bb", "a", long]) == [1, 2, 1, 60]
+    assert words.ids(["bb", "ccc"]) == [2, 3]
+    assert calls == [["a", "bb"], [long], ["ccc"]]
+    monkeypatch.setattr(token_alignment, "KEPT_WORDS", 2)
+    assert words.ids(["a", "bb"]) == [1, 2] and set(words) == {"a", "bb"}

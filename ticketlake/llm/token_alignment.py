@@ -1,8 +1,8 @@
 """Which tokens of one tokenizer cover which tokens of another, over a corpus.
 
 Both tokenizers cut the bytes of the same text. The places where a token of each ends are
-found by a dictionary from end to token number for either side and the intersection of their
-keys. These places cut both token lists into groups that cover the same bytes, and within a group
+found by a table from end to token number for either side and the intersection of their
+entries. These places cut both token lists into groups that cover the same bytes, and within a group
 tokens that share a byte are linked. Counts of linked ids over the whole corpus show
 which ids stand for each other, as needed to carry embeddings or distributions over to another vocabulary.
 """
@@ -32,7 +32,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LONG_TEXT = 50_000
 #: Words whose ids a Python worker keeps.
 KEPT_WORDS = 300_000
-#: Text aligned at a time; dictionaries of its ends then fit in a processor's cache.
+#: Text aligned at a time; tables of its ends then fit in a processor's cache.
 SLICE_BYTES = 1 << 17
 #: Id pairs (some 40 bytes each) up to which their counts are sent to every task; beyond that they are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
@@ -80,17 +80,23 @@ def byte_level_vocabulary(content: bytes) -> Vocabulary:
 
 
 class KnownWords(dict[str, list[int]]):
-    """The ids of words seen before; others are encoded, and kept if they are short and there is room."""
+    """The ids of short words seen before; long ones are encoded each time."""
 
-    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+    def __init__(self, encode_all: Callable[[list[str]], list[list[int]]]) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode_all = encode_all
 
     def __missing__(self, word: str) -> list[int]:
-        ids = self.encode(word)
-        if len(word) <= 50 and len(self) < KEPT_WORDS:
-            self[word] = ids
-        return ids
+        return self.encode_all([word])[0]
+
+    def ids(self, words: list[str]) -> list[int]:
+        """The ids of these words in a row. New ones are encoded together, which takes a third of the time."""
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        new = [word for word in {*words} if word not in self and len(word) <= 50]
+        if new:
+            self.update(zip(new, self.encode_all(new), strict=True))
+        return list(chain.from_iterable(map(self.__getitem__, words)))
 
 
 def piece_vocabulary(content: bytes) -> Vocabulary:
@@ -99,14 +105,14 @@ def piece_vocabulary(content: bytes) -> Vocabulary:
 
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    words = KnownWords(model.encode)
+    words = KnownWords(lambda some: model.encode(some, num_threads=1))
     # If no piece has a space after another character, none reaches over the space between two words, and each
     # word has the same pieces by itself, where the model puts that space before it.
     separate = not any("▁" in name.lstrip("▁") for name in names)
 
     def encode(text: str) -> list[int]:
         if separate and "  " not in text and "▁" not in text and text.strip(" ") == text:
-            return list(chain.from_iterable(map(words.__getitem__, text.split(" "))))
+            return words.ids(text.split(" "))
         return model.encode(text)
 
     return Vocabulary(encode, [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)])
@@ -118,6 +124,14 @@ def vocabularies(left: bytes, right: bytes) -> tuple[Vocabulary, Vocabulary]:
     return byte_level_vocabulary(left), piece_vocabulary(right)
 
 
+def numbers_by_end(sizes: np.ndarray) -> np.ndarray:
+    """For each offset the number, from 1, of the token that ends there; 0 where none does."""
+    ends = np.cumsum(sizes)
+    numbers = np.zeros(ends[-1] + 1 if len(ends) else 1, dtype=np.int64)
+    numbers[ends] = np.arange(1, len(ends) + 1)
+    return numbers
+
+
 class Aligner:
     """Aligns the tokens of two vocabularies."""
 
@@ -152,10 +166,9 @@ class Aligner:
         left, right = np.array(left_ids, dtype=np.int64), np.array(right_ids, dtype=np.int64)
 
         # Offsets run on over all texts; both sides end together at the end of each.
-        left_at = dict(zip(np.cumsum(self.left_sizes[left]).tolist(), range(1, len(left) + 1), strict=True))
-        right_at = dict(zip(np.cumsum(self.right_sizes[right]).tolist(), range(1, len(right) + 1), strict=True))
-        shared = sorted(left_at.keys() & right_at.keys())
-        left_cuts, right_cuts = (np.fromiter(chain([0], map(at.__getitem__, shared)), np.int64, len(shared) + 1) for at in (left_at, right_at))
+        left_at, right_at = numbers_by_end(self.left_sizes[left]), numbers_by_end(self.right_sizes[right])
+        shared = np.flatnonzero((left_at > 0) & (right_at > 0))
+        left_cuts, right_cuts = (np.concatenate([[0], at[shared]]) for at in (left_at, right_at))
         borders = np.searchsorted(left_cuts, np.concatenate([[0], np.cumsum(n_left)]))
         owner = np.repeat(np.arange(len(texts)), np.diff(borders))
 
