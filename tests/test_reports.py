@@ -140,5 +140,7 @@ def test_wrong_total_and_lost_ticket_are_reported(spark):
 def test_names_join_tickets_after_the_last_shuffle(read, capsys):
     marts.ticket_mart(read).explain()
     plan = capsys.readouterr().out.splitlines()
-    gathered = next(i for i, line in enumerate(plan) if "REBALANCE_PARTITIONS_BY_COL" in line)
-    assert sum("Join" in line and "_airport_sk" in line for line in plan[:gathered]) == 2
+    assert not any("REBALANCE_PARTITIONS_BY_COL" in line for line in plan)
+    joined = next(i for i, line in enumerate(plan) if "Join" in line and "_airport_sk" not in line and "airline_sk" not in line)
+    assert sum("Join" in line and "_airport_sk" in line for line in plan[:joined]) == 2
+    assert not any("hashpartitioning" in line for line in plan[:joined])
